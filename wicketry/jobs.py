@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketry.plans import clean, corrected, facts, reports, scorecards
+from wicketry.operators import jsonpaths
+from wicketry.plans import clean, corrected, facts, quality, reports, scorecards, stats, venues
 from wicketry.plans.context import MatchData
 from wicketry.sources import landing, rawload
 
@@ -248,3 +249,154 @@ def partnerships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def over_progression(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecards.over_progression(_data(spark, source_dir).balls_corrected)
+
+
+# -- statistics ---------------------------------------------------------------
+
+def player_career_batting(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    bat = scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail)
+    return stats.player_career_batting(bat, stats.registry_people(d.latest_raw))
+
+
+def player_career_bowling(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return stats.player_career_bowling(scorecards.bowling_scorecard(d.balls_corrected),
+                                       stats.registry_people(d.latest_raw))
+
+
+def team_results_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.team_results_by_season(_data(spark, source_dir).latest)
+
+
+def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.head_to_head(_data(spark, source_dir).latest)
+
+
+def venue_scoring_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return stats.venue_scoring_profile(d.latest, scorecards.innings_totals(d.balls_corrected))
+
+
+def toss_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.toss_impact(_data(spark, source_dir).latest)
+
+
+def top_run_scorers_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    bat = scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail)
+    return stats.top_run_scorers_by_season(bat, stats.registry_people(d.latest_raw), d.latest)
+
+
+def competition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.competition_summary(_data(spark, source_dir).latest)
+
+
+def official_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.official_appearances(_data(spark, source_dir).latest_officials)
+
+
+def player_of_match_awards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.player_of_match_awards(_data(spark, source_dir).latest_raw)
+
+
+def extras_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.extras_breakdown(_data(spark, source_dir).balls_corrected)
+
+
+def dismissal_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.dismissal_kinds(_data(spark, source_dir).wickets_detail)
+
+
+def powerplay_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.powerplay_scoring(_data(spark, source_dir).balls_corrected)
+
+
+def result_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.result_margins(_data(spark, source_dir).latest_raw)
+
+
+# -- data quality -------------------------------------------------------------
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.not_null_violations(_data(spark, source_dir, materialize=True).raw)
+
+
+def _compat_tables(d: MatchData) -> dict[str, DataFrame]:
+    return {
+        "match_detail_clean": d.clean, "player_clean_table": d.players, "delivery_clean_table": d.deliveries,
+        "date_dim": d.date_dim, "referee_dim": d.referee_dim, "team_dim": d.team_dim,
+        "player_dim": d.player_dim, "venue_dim": d.venue_dim, "match_type_dim": d.match_type_dim,
+        "match_fact": d.match_fact, "delivery_fact": d.delivery_fact,
+    }
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.primary_key_violations(_compat_tables(_data(spark, source_dir, materialize=True)))
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.foreign_key_violations(_compat_tables(_data(spark, source_dir, materialize=True)))
+
+
+def bounds_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return quality.bounds_violations(d.date_dim, d.match_fact, d.delivery_fact)
+
+
+def scorecard_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.scorecard_consistency(clean.balls_with_doc(_data(spark, source_dir).raw))
+
+
+def roster_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return quality.roster_consistency(d.raw, clean.balls_with_doc(d.raw))
+
+
+def player_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.player_identity_conflicts(_data(spark, source_dir).raw)
+
+
+def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_documents(_data(spark, source_dir).raw)
+
+
+def revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.revision_history(_data(spark, source_dir).raw)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrivals(_data(spark, source_dir).raw)
+
+
+# -- venue reference feed -----------------------------------------------------
+
+def venue_registry_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return venues.registry_latest(_data(spark, source_dir).venues)
+
+
+def venue_enrichment_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir)
+    return venues.venue_enrichment(d.venue_dim, venues.registry_latest(d.venues))
+
+
+def venue_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir)
+    return venues.venue_reconciliation(d.clean, venues.registry_latest(d.venues))
+
+
+# -- document structure -------------------------------------------------------
+
+def json_leaf_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _data(spark, source_dir).raw
+    return jsonpaths.leaf_paths(raw, {"meta": "$.meta", "info": "$.info", "innings": "$.innings"},
+                                keep=["stg_file_name", "stg_file_row_number"])
+
+
+def json_path_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    leaves = json_leaf_paths(spark, source_dir)
+    g = leaves.select(jsonpaths.generic_path(F.col("path")).alias("generic_path"), "type",
+                      "stg_file_name", "stg_file_row_number")
+    return g.groupBy("generic_path", "type").agg(
+        F.count_distinct("stg_file_name", "stg_file_row_number").alias("documents"),
+        F.count(F.lit(1)).alias("occurrences"))

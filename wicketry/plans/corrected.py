@@ -55,7 +55,8 @@ def latest_documents(raw: DataFrame, latest: DataFrame) -> DataFrame:
     The join is on the document identity (file, position), which is unique,
     so no key is hot.
     """
-    keys = latest.select(*DOC_ID, "match_type", "first_team", "second_team", "event_date", "season")
+    keys = latest.select(*DOC_ID, "match_type", "match_type_number", "first_team", "second_team",
+                         "event_date", "season")
     return raw.join(keys, DOC_ID)
 
 
