@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths
-from wicketry.plans import clean, corrected, facts, quality, reports, scorecards, stats, venues
+from wicketry.plans import analytics, clean, corrected, facts, quality, reports, scorecards, stats, venues
 from wicketry.plans.context import MatchData
 from wicketry.sources import landing, rawload
 
@@ -400,3 +400,27 @@ def json_path_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.groupBy("generic_path", "type").agg(
         F.count_distinct("stg_file_name", "stg_file_row_number").alias("documents"),
         F.count(F.lit(1)).alias("occurrences"))
+
+
+# -- estimates, ratings and models --------------------------------------------
+
+def approx_distinct_players_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return analytics.approx_distinct_players(d.deliveries_corrected, d.latest)
+
+
+def innings_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.innings_total_quantiles(scorecards.innings_totals(_data(spark, source_dir).balls_corrected))
+
+
+def team_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.team_elo_ratings(spark, _data(spark, source_dir).latest)
+
+
+def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _data(spark, source_dir, materialize=True)
+    return analytics.match_winner_model(d.latest, scorecards.innings_totals(d.balls_corrected))
+
+
+def player_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.player_name_resolution(stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID))
