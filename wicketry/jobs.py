@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths
-from wicketry.plans import analytics, clean, corrected, facts, quality, reports, scorecards, stats, venues
+from wicketry.plans import (analytics, clean, corrected, facts, pipeline, quality, reports, scorecards,
+                            stats, venues)
 from wicketry.plans.context import MatchData
 from wicketry.sources import landing, rawload
 
@@ -424,3 +425,16 @@ def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.player_name_resolution(stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID))
+
+
+# -- pipeline -----------------------------------------------------------------
+
+def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                 corrected_mode: bool = False) -> DataFrame:
+    """Rebuild the raw, clean and consumption zones; one row per written table.
+
+    Tables are written under ``warehouse`` (default: the session's
+    ``spark.sql.warehouse.dir``), one database folder per zone.
+    """
+    target = warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return pipeline.full_refresh(spark, source_dir, target, corrected_mode)
