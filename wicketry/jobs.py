@@ -16,7 +16,9 @@ from wicketry.operators import jsonpaths
 from wicketry.plans import (analytics, clean, corrected, facts, pipeline, quality, reports, scorecards,
                             stats, venues)
 from wicketry.plans.context import MatchData
+from wicketry.session import scratch_path
 from wicketry.sources import landing, rawload
+from wicketry.streaming import landing_log, live_totals
 
 # Match used by the single-match spot checks when none is given.
 DEFAULT_MATCH_NUMBER = 3000
@@ -438,3 +440,31 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     """
     target = warehouse or spark.conf.get("spark.sql.warehouse.dir")
     return pipeline.full_refresh(spark, source_dir, target, corrected_mode)
+
+
+# -- incremental and streaming loads ------------------------------------------
+
+def incremental_raw_load(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the landing tables into the landing log; return the raw table it implies.
+
+    ``state_dir`` holds the log and the stream progress; rerunning with the
+    same folder resumes where the last run stopped.  Without one, a fresh
+    folder under the shared checkpoint folder is used.
+    """
+    state = state_dir or scratch_path(spark, "incremental-raw")
+    landing_log.ingest(spark, source_dir, state)
+    return rawload.raw_as_json(landing_log.raw_from_log(spark, state))
+
+
+def landing_volume_by_hour(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the landing tables; files, documents, rejects and bytes per landing hour."""
+    state = state_dir or scratch_path(spark, "landing-volume")
+    landing_log.ingest(spark, source_dir, state)
+    return landing_log.volume_by_hour(spark, state)
+
+
+def live_team_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream landed documents; runs and wickets per match and team of the winning document."""
+    state = state_dir or scratch_path(spark, "live-totals")
+    table = live_totals.run_live_totals(spark, source_dir, state)
+    return live_totals.live_totals_table(spark, table)

@@ -29,9 +29,17 @@ INVALID_JSON = "invalid_json"
 MISSING_ROOT = "missing_root"
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """Records of the current whole-file versions: lineage, ``parsed`` flag and ``doc``."""
-    cur = current_files(files)
+def file_records(files: DataFrame, current_only: bool | None = True) -> DataFrame:
+    """Records of whole-file versions: lineage, ``parsed`` flag and ``doc``.
+
+    By default only the current version of each path is read; with
+    ``current_only=False`` every distinct version is (for incremental loads),
+    and with ``None`` every row as given (for streams, where copies are harmless).
+    """
+    if current_only is None:
+        cur = files
+    else:
+        cur = current_files(files) if current_only else files.dropDuplicates(["file_path", "last_modified"])
     doc = parse_strict(F.col("content"))
     staged = cur.select(
         F.col("file_path").alias("stg_file_name"),
@@ -61,17 +69,27 @@ def file_records(files: DataFrame) -> DataFrame:
     )
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """Records of JSON Lines files: one per non-blank line, at its line number."""
-    keys = line_file_stats(lines).select(
-        F.col("file_path").alias("_kp"), F.col("file_hashkey").alias("stg_file_hashkey"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines parsed as documents (no file key yet)."""
     text = strip_bom(F.col("line"))
-    parsed = lines.where(~is_blank(text)).select(
+    return lines.where(~is_blank(text)).select(
         F.col("file_path").alias("stg_file_name"),
         F.col("line_number").cast("bigint").alias("stg_file_row_number"),
         F.col("last_modified").alias("stg_modified_ts"),
         parse_strict(text).alias("doc"),
     )
+
+
+def file_records_all_versions(files: DataFrame) -> DataFrame:
+    """Records of every row of a stream of file versions (no dedup, for streams)."""
+    return file_records(files, current_only=None)
+
+
+def line_records(lines: DataFrame) -> DataFrame:
+    """Records of JSON Lines files: one per non-blank line, at its line number."""
+    keys = line_file_stats(lines).select(
+        F.col("file_path").alias("_kp"), F.col("file_hashkey").alias("stg_file_hashkey"))
+    parsed = parse_lines(lines)
     return parsed.join(keys, parsed.stg_file_name == keys._kp).select(
         "stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
         F.col("doc").isNotNull().alias("parsed"), "doc",
