@@ -27,11 +27,21 @@ LINE_SCHEMA = "file_path string, line_number bigint, last_modified timestamp, li
 
 def landing_stream(spark: SparkSession, source_dir: str, table: str, schema: str,
                    files_per_trigger: int | None = None):
-    """A file stream over one landing table (a Parquet file or folder of that name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*")
+    """A file stream over one landing table (a Parquet file or folder of that name).
+
+    A folder ``<table>.parquet`` is streamed file by file as files land in
+    it; a single file of that name is picked out of ``source_dir``.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("recursiveFileLookup", "true").parquet(source_dir)
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
 
 
 def _log(state_dir: str, part: str) -> str:
