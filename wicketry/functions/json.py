@@ -72,16 +72,21 @@ def as_object(col: Column | str, path: str = "$") -> Column:
     return vget(col, path, "map<string,variant>")
 
 
-def parse_strict(text: Column) -> Column:
-    """Parse text that must hold exactly one JSON value, as a VARIANT.
+def wrap_for_parse(text: Column) -> Column:
+    """Parse ``[text,"<mark>"]`` as a VARIANT; see ``strict_document``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def strict_document(wrapped: Column) -> Column:
+    """The document inside a ``wrap_for_parse`` result, or NULL when the text
+    was not exactly one valid JSON value.
 
     ``try_parse_json`` stops after the first value and ignores what follows,
-    so ``{"a":1} junk`` would pass.  Wrapping the text as ``[text,"<mark>"]``
-    makes trailing content either a syntax error or an extra array element,
-    and the result is accepted only when the array is exactly the value and
-    the mark.  Repeated keys make the parse fail, as required.
+    so ``{"a":1} junk`` would pass on its own.  After wrapping, trailing
+    content is either a syntax error or an extra array element, so the text is
+    accepted only when the array is exactly the value and the mark.  Repeated
+    keys make the parse fail, as required.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     ok = (
         wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
@@ -90,6 +95,11 @@ def parse_strict(text: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_strict(text: Column) -> Column:
+    """Parse text that must hold exactly one JSON value, as a VARIANT."""
+    return strict_document(wrap_for_parse(text))
+
+
 def strip_bom(text: Column) -> Column:
     """Remove a leading UTF-8 byte-order mark."""
     return F.regexp_replace(text, "^\ufeff", "")

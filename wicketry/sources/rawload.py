@@ -19,9 +19,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketry.functions.json import as_array, is_blank, is_object, parse_strict, strip_bom, vget
+from wicketry.functions.json import (as_array, is_blank, is_object, strict_document,
+                                     strip_bom, vget, wrap_for_parse)
 from wicketry.sources.landing import current_files, line_file_stats
 
+def parse_once(df: DataFrame, text, keep: list) -> DataFrame:
+    """``keep`` columns plus ``doc``, the strictly parsed document of ``text``.
+
+    The parse runs inside a one-element generator, so the optimizer cannot
+    copy it into filters pushed below (which would parse each text again);
+    every text is parsed exactly once.
+    """
+    staged = df.select(*keep, F.explode(F.array(wrap_for_parse(text))).alias("_wrapped"))
+    return staged.select(*keep, strict_document(F.col("_wrapped")).alias("doc"))
+
+
 LINEAGE = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts"]
 RAW_COLUMNS = ["meta", "info", "innings", *LINEAGE]
 
@@ -40,14 +52,16 @@ def file_records(files: DataFrame, current_only: bool | None = True) -> DataFram
         cur = files
     else:
         cur = current_files(files) if current_only else files.dropDuplicates(["file_path", "last_modified"])
-    doc = parse_strict(F.col("content"))
-    staged = cur.select(
+    named = cur.select(
         F.col("file_path").alias("stg_file_name"),
         F.md5(F.col("content")).alias("stg_file_hashkey"),
         F.col("last_modified").alias("stg_modified_ts"),
         is_blank(F.col("content")).alias("_blank"),
-        doc.alias("_doc"),
-    ).withColumn("_elements", as_array(F.col("_doc")))
+        "content",
+    )
+    staged = parse_once(named, F.col("content"),
+                        ["stg_file_name", "stg_file_hashkey", "stg_modified_ts", "_blank"])
+    staged = staged.withColumnRenamed("doc", "_doc").withColumn("_elements", as_array(F.col("_doc")))
     entries = (
         F.when(F.col("_blank"), F.array().cast("array<struct<parsed:boolean,doc:variant>>"))
         .when(F.col("_doc").isNull(),
@@ -72,12 +86,13 @@ def file_records(files: DataFrame, current_only: bool | None = True) -> DataFram
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines parsed as documents (no file key yet)."""
     text = strip_bom(F.col("line"))
-    return lines.where(~is_blank(text)).select(
+    named = lines.where(~is_blank(text)).select(
         F.col("file_path").alias("stg_file_name"),
         F.col("line_number").cast("bigint").alias("stg_file_row_number"),
         F.col("last_modified").alias("stg_modified_ts"),
-        parse_strict(text).alias("doc"),
+        text.alias("_text"),
     )
+    return parse_once(named, F.col("_text"), ["stg_file_name", "stg_file_row_number", "stg_modified_ts"])
 
 
 def file_records_all_versions(files: DataFrame) -> DataFrame:

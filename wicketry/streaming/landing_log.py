@@ -62,13 +62,14 @@ def _write_files_batch(state_dir: str):
 def _write_lines_batch(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         text = strip_bom(F.col("line"))
-        parsed = batch.select(
+        cols = ["file_path", "line_number", "last_modified", "line_bytes", "_ha", "_hb", "blank"]
+        staged = batch.select(
             "file_path", "line_number", "last_modified",
             (F.octet_length("line") + 1).cast("bigint").alias("line_bytes"),
             F.xxhash64("line_number", "line").cast("decimal(20,0)").alias("_ha"),
             F.hash("line", "line_number").cast("decimal(20,0)").alias("_hb"),
-            rawload.is_blank(text).alias("blank"),
-            rawload.parse_strict(text).alias("doc"))
+            rawload.is_blank(text).alias("blank"), text.alias("_text"))
+        parsed = rawload.parse_once(staged, F.col("_text"), cols)
         parsed = parsed.withColumn("parsed", F.col("doc").isNotNull())
         parsed = rawload.classify(parsed).withColumn(
             "reason", F.when(~F.col("blank"), F.col("reason")))
