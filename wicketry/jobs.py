@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths
-from wicketry.plans import (analytics, clean, corrected, facts, pipeline, quality, reports, scorecards,
+from wicketry.plans import (analytics, clean, corrected, facts, incremental, pipeline, quality, reports,
+                            scorecards,
                             stats, venues)
 from wicketry.plans.context import MatchData
 from wicketry.session import scratch_path
@@ -468,3 +469,27 @@ def live_team_totals(spark: SparkSession, source_dir: str, state_dir: str | None
     state = state_dir or scratch_path(spark, "live-totals")
     table = live_totals.run_live_totals(spark, source_dir, state)
     return live_totals.live_totals_table(spark, table)
+
+
+# -- batch-by-batch maintenance -----------------------------------------------
+
+def match_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                 batches: int = 3) -> DataFrame:
+    """Apply the landing area in ``batches`` batches by landing time; the stored latest matches."""
+    d = _data(spark, source_dir)
+    state = state_dir or scratch_path(spark, "match-upsert")
+    for files, lines in incremental.landing_batches(d.files, d.lines,
+                                                    incremental.landing_cuts(d.files, d.lines, batches)):
+        incremental.apply_match_batch(spark, state, files, lines)
+    return incremental.stored_latest(spark, state)
+
+
+def incremental_star_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                             batches: int = 3) -> DataFrame:
+    """Grow the dimensions over ``batches`` landing-time batches; every member and its id."""
+    d = _data(spark, source_dir)
+    state = state_dir or scratch_path(spark, "star-refresh")
+    for files, lines in incremental.landing_batches(d.files, d.lines,
+                                                    incremental.landing_cuts(d.files, d.lines, batches)):
+        incremental.apply_dimension_batch(spark, state, files, lines)
+    return incremental.dimension_members(spark, state)
