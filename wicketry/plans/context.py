@@ -81,7 +81,7 @@ class MatchData:
     @cached_property
     def latest_raw(self) -> DataFrame:
         from wicketry.plans import corrected
-        return corrected.latest_documents(self.raw, self.latest)
+        return corrected.latest_documents(self.raw)
 
     @cached_property
     def balls_corrected(self) -> DataFrame:

@@ -34,30 +34,36 @@ NOT_BOWLER_WICKETS = ["run out", "retired out", "obstructing the field", "retire
 BALL_KEY = ["match_type", "match_type_number", "innings_number", "over_number", "ball_number"]
 
 
+def _ordered_headers(raw: DataFrame, extra: list[str]) -> tuple[DataFrame, list]:
+    with_rev = raw.withColumn("revision", int_leaf("meta", "$.revision"))
+    header = match_header(with_rev, extra=["revision", *extra]).where(
+        F.col("match_type_number").isNotNull() & F.col("match_type").isNotNull())
+    order = [*nulls_lowest(F.col("revision")), F.col("stg_modified_ts"), F.col("stg_file_name"),
+             F.col("stg_file_row_number")]
+    return header, order
+
+
 def match_detail_latest(raw: DataFrame) -> DataFrame:
     """One header per (match type, match number): the winning document.
 
     The highest ``meta.revision`` wins (NULL lowest), then the latest landing
     time, the greatest file name and the greatest position.
     """
-    with_rev = raw.withColumn("revision", int_leaf("meta", "$.revision"))
-    header = match_header(with_rev, extra=["revision"]).where(
-        F.col("match_type_number").isNotNull() & F.col("match_type").isNotNull())
-    order = [*nulls_lowest(F.col("revision")), F.col("stg_modified_ts"), F.col("stg_file_name"),
-             F.col("stg_file_row_number")]
+    header, order = _ordered_headers(raw, [])
     payload = [c for c in LATEST_COLUMNS + _LATEST_EXTRA if c not in ("match_type", "match_type_number")]
     return latest_per_key(header, ["match_type", "match_type_number"], order, payload)
 
 
-def latest_documents(raw: DataFrame, latest: DataFrame) -> DataFrame:
-    """Raw documents chosen as latest, with their header keys and teams attached.
+def latest_documents(raw: DataFrame) -> DataFrame:
+    """The winning raw document of each match, with its key and teams attached.
 
-    The join is on the document identity (file, position), which is unique,
-    so no key is hot.
+    The documents ride in the same partial aggregate that picks the winner,
+    so the raw table is read once and shuffled once, by match key.
     """
-    keys = latest.select(*DOC_ID, "match_type", "match_type_number", "first_team", "second_team",
-                         "event_date", "season")
-    return raw.join(keys, DOC_ID)
+    header, order = _ordered_headers(raw, ["meta", "info", "innings"])
+    payload = ["meta", "info", "innings", "stg_file_name", "stg_file_row_number", "stg_file_hashkey",
+               "stg_modified_ts", "first_team", "second_team", "event_date", "season"]
+    return latest_per_key(header, ["match_type", "match_type_number"], order, payload)
 
 
 def corrected_balls(latest_raw: DataFrame) -> DataFrame:

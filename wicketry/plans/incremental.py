@@ -87,7 +87,7 @@ def apply_match_batch(spark: SparkSession, state_dir: str, files: DataFrame, lin
     raw = merged.select(*rawload.RAW_COLUMNS, "bucket")
     latest = corrected.match_detail_latest(raw).withColumn("bucket", _bucket())
     _overwrite_buckets(latest, latest_path)
-    latest_raw = corrected.latest_documents(raw.drop("bucket"), latest)
+    latest_raw = corrected.latest_documents(raw.drop("bucket"))
     balls = corrected.delivery_clean_corrected(corrected.corrected_balls(latest_raw)).withColumn(
         "bucket", _bucket())
     _overwrite_buckets(balls, f"{state_dir}/deliveries")

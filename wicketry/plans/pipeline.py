@@ -77,7 +77,8 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected
                                          clean.PLAYER_REQUIRED)
     if corrected_mode:
         latest = corrected.match_detail_latest(raw)
-        balls = corrected.corrected_balls(corrected.latest_documents(raw, latest))
+        latest_raw = corrected.latest_documents(raw)
+        balls = corrected.corrected_balls(latest_raw)
         dc = corrected.delivery_clean_corrected(balls)
         deliveries = run.write(dc, _spec_of("delivery_clean_table", "clean", dc,
                                             "One row per ball of each match's latest document"))
@@ -95,7 +96,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected
     if corrected_mode:
         dates = run.write(star.date_dim_corrected(latest), SPECS["date_dim"])
         mf = facts.match_fact_corrected(latest, balls, dates, teams, types, venues, referees,
-                                        corrected.latest_officials(corrected.latest_documents(raw, latest)))
+                                        corrected.latest_officials(latest_raw))
         run.write(mf, _spec_of("match_fact", "consumption", mf, "One scorecard row per match"))
         df = facts.delivery_fact_corrected(balls, teams, player_dim)
         run.write(df, _spec_of("delivery_fact", "consumption", df, "One row per ball"))
