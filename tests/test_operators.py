@@ -35,8 +35,11 @@ def test_flatten_chain_stays_in_the_jvm(spark, edge_dir):
 def test_match_filter_reaches_before_flattening(spark, edge_dir):
     df = jobs.batter_runs(spark, edge_dir, number=9001)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    first_generate = plan.find("Generate")
-    assert first_generate > 0 and plan.find("9001") < first_generate or "9001" in plan
+    innings_flatten = plan.find("posexplode(try_variant_get(innings")
+    match_filter = plan.find("= 9001)")
+    # The plan prints top-down: the match filter sits below (after) the
+    # innings flatten, i.e. it runs on documents before they are flattened.
+    assert 0 < innings_flatten < match_filter
 
 
 def test_quality_reports(spark, edge_dir):

@@ -28,7 +28,7 @@ DEFAULT_MATCH_TYPE = "T20"
 DEFAULT_CITY = "NA"
 
 
-def _data(spark: SparkSession, source_dir: str, materialize: bool = False) -> MatchData:
+def _data(spark: SparkSession, source_dir: str, materialize: bool | str = False) -> MatchData:
     return MatchData(spark, source_dir, materialize=materialize)
 
 
@@ -145,7 +145,7 @@ def team_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).player_dim
+    return _data(spark, source_dir, materialize=True).player_dim
 
 
 def venue_dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def referee_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- facts --------------------------------------------------------------------
 
 def match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir)
+    d = _data(spark, source_dir, materialize=True)
     return facts.match_keys(d.clean, d.date_dim, d.team_dim, d.match_type_dim, d.venue_dim)
 
 
@@ -230,7 +230,7 @@ def multi_venue_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- innings scorecards -------------------------------------------------------
 
 def batting_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir)
+    d = _data(spark, source_dir, materialize="latest")
     return scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail)
 
 
@@ -243,7 +243,7 @@ def innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fall_of_wickets(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir)
+    d = _data(spark, source_dir, materialize="latest")
     return scorecards.fall_of_wickets(d.balls_corrected, d.wickets_detail)
 
 
@@ -301,7 +301,7 @@ def official_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_of_match_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.player_of_match_awards(_data(spark, source_dir).latest_raw)
+    return stats.player_of_match_awards(_data(spark, source_dir, materialize="latest").latest_raw)
 
 
 def extras_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,7 +358,7 @@ def roster_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.player_identity_conflicts(_data(spark, source_dir).raw)
+    return quality.player_identity_conflicts(_data(spark, source_dir, materialize=True).raw)
 
 
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@
 for one landing folder.  Nothing runs until a job acts on a result.  With
 ``materialize=True`` the raw table is checkpointed once into the shared
 checkpoint folder, so jobs that read it from several branches parse each
-landed document only once.
+landed document only once; with ``materialize="latest"`` only the latest
+document per match is checkpointed, for jobs that read just those from
+several branches.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from wicketry.sources import landing, rawload
 
 
 class MatchData:
-    def __init__(self, spark: SparkSession, source_dir: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str, materialize: bool | str = False):
         apply_recommended_conf(spark)
         self.spark = spark
         self.source_dir = source_dir
@@ -45,7 +47,7 @@ class MatchData:
     @cached_property
     def raw(self) -> DataFrame:
         raw = rawload.accepted_documents(self.records)
-        return cut_lineage(raw) if self.materialize else raw
+        return cut_lineage(raw) if self.materialize is True else raw
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -81,7 +83,8 @@ class MatchData:
     @cached_property
     def latest_raw(self) -> DataFrame:
         from wicketry.plans import corrected
-        return corrected.latest_documents(self.raw)
+        docs = corrected.latest_documents(self.raw)
+        return cut_lineage(docs) if self.materialize == "latest" else docs
 
     @cached_property
     def balls_corrected(self) -> DataFrame:
