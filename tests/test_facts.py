@@ -67,3 +67,17 @@ def test_key_checks(spark, edge_dir):
     nn = {(r.table_name, r.column_name): r.null_count for r in jobs.not_null_violations(spark, edge_dir).collect()}
     assert nn[("match_detail_clean", "match_type_number")] == 0
     assert nn[("match_raw_table", "meta")] == 0 and len(nn) == 17
+
+
+def test_full_refresh_is_repeatable(spark, edge_dir, tmp_path):
+    wh = str(tmp_path / "warehouse")
+    first = {r.table_name: r.row_count for r in jobs.full_refresh(spark, edge_dir, wh).collect()}
+    again = {r.table_name: r.row_count for r in jobs.full_refresh(spark, edge_dir, wh).collect()}
+    assert first == again
+    assert first["match_raw_table"] == 7 and first["delivery_clean_table"] == 12
+    fixed = {r.table_name: r.row_count for r in jobs.full_refresh(spark, edge_dir, wh, corrected_mode=True).collect()}
+    assert fixed["match_fact"] == 6 and fixed["delivery_fact"] == 10
+    venue = sorted(map(tuple, jobs.venue_enrichment_upsert(spark, edge_dir, warehouse=wh).collect()))
+    twice = sorted(map(tuple, jobs.venue_enrichment_upsert(spark, edge_dir, warehouse=wh).collect()))
+    assert venue == twice
+    assert spark.table("cricket_consumption.venue_dim").where("source_record_id = 2").count() == 1

@@ -379,8 +379,15 @@ def venue_registry_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return venues.registry_latest(_data(spark, source_dir).venues)
 
 
-def venue_enrichment_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def venue_enrichment_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The venue dimension with descriptive columns from the latest registry records.
+
+    With ``warehouse`` (holding a refreshed consumption zone) the stored
+    venue dimension is updated in place and returned.
+    """
     d = _data(spark, source_dir)
+    if warehouse is not None:
+        return venues.enrich_stored_venue_dim(spark, warehouse, d.venues)
     return venues.venue_enrichment(d.venue_dim, venues.registry_latest(d.venues))
 
 

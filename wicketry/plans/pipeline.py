@@ -53,6 +53,24 @@ class Refresh:
             return None
         return self.write(df, spec)
 
+    def write_checked_keys(self, df: DataFrame, spec: TableSpec, key: str, required: list[str],
+                           parents: list[tuple[str, DataFrame, str]] = ()) -> DataFrame | None:
+        """Write a dimension or fact after checking its key and references.
+
+        Blocks when the key repeats or is NULL, a required column is NULL, or
+        a reference has no parent row; the table is then not written.
+        """
+        staged = df.checkpoint(eager=True)
+        problems = [checks.primary_key_violations(staged, spec.name, key)]
+        nulls = checks.not_null_counts(staged, spec.name, required).where("blocks")
+        orphans = [checks.foreign_key_violations(staged, col, parent, pcol, f"{spec.name}.{col}")
+                   for col, parent, pcol in parents]
+        blocked = any(p.limit(1).count() > 0 for p in [*problems, nulls, *orphans])
+        if blocked:
+            self.blocked.append(spec.name)
+            return None
+        return self.write(staged, spec)
+
     def report(self) -> DataFrame:
         return self.spark.createDataFrame(self.written, "table_name string, row_count bigint")
 
@@ -85,10 +103,20 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected
     else:
         deliveries = run.write_checked_not_null(clean.delivery_rows(raw), SPECS["delivery_clean_table"],
                                                 clean.DELIVERY_REQUIRED)
+    # Deliveries whose match number has no clean header are reported, not blocked.
+    orphans = checks.foreign_key_violations(deliveries, "match_type_number", matches, "match_type_number",
+                                            "delivery_clean_table.match_type_number")
+    replace_table(spark, orphans, _spec_of("delivery_clean_table_orphans", "clean", orphans,
+                                           "Delivery match numbers without a clean match row"), warehouse)
 
     # Consumption zone, from the stored clean tables.
-    teams = run.write(star.team_dim(matches), SPECS["team_dim"])
-    player_dim = run.write(star.player_dim(players, teams), SPECS["player_dim"])
+    teams = run.write_checked_keys(star.team_dim(matches), SPECS["team_dim"], "team_id", ["team_name"])
+    if teams is None:
+        return run.report()
+    player_dim = run.write_checked_keys(star.player_dim(players, teams), SPECS["player_dim"], "player_id",
+                                        ["team_id", "player_name"], [("team_id", teams, "team_id")])
+    if player_dim is None:
+        return run.report()
     venues = run.write(star.venue_dim(matches), SPECS["venue_dim"])
     types = run.write(star.match_type_dim(matches), SPECS["match_type_dim"])
     officials = clean.match_officials(raw)
@@ -97,7 +125,13 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected
         dates = run.write(star.date_dim_corrected(latest), SPECS["date_dim"])
         mf = facts.match_fact_corrected(latest, balls, dates, teams, types, venues, referees,
                                         corrected.latest_officials(latest_raw))
-        run.write(mf, _spec_of("match_fact", "consumption", mf, "One scorecard row per match"))
+        mf_spec = _spec_of("match_fact", "consumption", mf, "One scorecard row per match")
+        keyed = mf.withColumn("_match_key", F.concat_ws(":", "match_type", F.col("match_id").cast("string")))
+        run.write_checked_keys(keyed, mf_spec, "_match_key", ["match_id"], [
+            ("date_id", dates, "date_id"), ("team_a_id", teams, "team_id"), ("team_b_id", teams, "team_id"),
+            ("match_type_id", types, "match_type_id"), ("venue_id", venues, "venue_id"),
+            ("referee_id", referees, "referee_id"), ("winner_team_id", teams, "team_id"),
+            ("toss_winner_team_id", teams, "team_id")])
         df = facts.delivery_fact_corrected(balls, teams, player_dim)
         run.write(df, _spec_of("delivery_fact", "consumption", df, "One row per ball"))
     else:

@@ -62,3 +62,21 @@ def venue_reconciliation(clean: DataFrame, latest: DataFrame) -> DataFrame:
                         F.col("name_key").alias("matched_name_key"), F.col("city_key").alias("matched_city_key"))
     j = keyed.join(reg, ["_name", "ck"], "left")
     return j.select("venue", "city", "matched_name_key", "matched_city_key", F.col("match_count").cast("bigint"))
+
+
+def enrich_stored_venue_dim(spark, warehouse: str, registry: DataFrame) -> DataFrame:
+    """Update the stored venue dimension in place from the latest registry records.
+
+    Only ``venue_id``, ``venue_name`` and ``city`` are read from the stored
+    table, so running it again (or after newer registry records) gives the
+    same table as one run on the latest registry.  The new rows are
+    materialised before the folder is replaced.
+    """
+    from wicketry.sources.tables import SPECS, TableSpec, replace_table, table_location
+
+    base = SPECS["venue_dim"]
+    stored = spark.read.parquet(table_location(warehouse, base)).select("venue_id", "venue_name", "city")
+    enriched = venue_enrichment(stored, registry_latest(registry)).checkpoint(eager=True)
+    spec = TableSpec(base.name, base.zone, [(f.name, f.dataType.simpleString()) for f in enriched.schema.fields],
+                     "Venues with descriptive columns from the venue registry")
+    return replace_table(spark, enriched, spec, warehouse)
