@@ -26,6 +26,11 @@ class MatchData:
         self.source_dir = source_dir
         self.materialize = materialize
 
+    def _settle(self, dim: DataFrame) -> DataFrame:
+        """Checkpoint a small dimension in materialising jobs, so every join
+        of it in one plan reads the same numbered rows and none recomputes it."""
+        return cut_lineage(dim) if self.materialize else dim
+
     # -- landing ---------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:
@@ -111,37 +116,37 @@ class MatchData:
     @cached_property
     def team_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.team_dim(self.clean)
+        return self._settle(star.team_dim(self.clean))
 
     @cached_property
     def player_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.player_dim(self.players, self.team_dim)
+        return self._settle(star.player_dim(self.players, self.team_dim))
 
     @cached_property
     def venue_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.venue_dim(self.clean)
+        return self._settle(star.venue_dim(self.clean))
 
     @cached_property
     def match_type_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.match_type_dim(self.clean)
+        return self._settle(star.match_type_dim(self.clean))
 
     @cached_property
     def date_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.date_dim(self.clean)
+        return self._settle(star.date_dim(self.clean))
 
     @cached_property
     def date_dim_corrected(self) -> DataFrame:
         from wicketry.plans import star
-        return star.date_dim_corrected(self.latest)
+        return self._settle(star.date_dim_corrected(self.latest))
 
     @cached_property
     def referee_dim(self) -> DataFrame:
         from wicketry.plans import star
-        return star.referee_dim(self.officials)
+        return self._settle(star.referee_dim(self.officials))
 
     # -- facts -----------------------------------------------------------
     @cached_property
