@@ -37,7 +37,9 @@ def venue_enrichment(venue_dim: DataFrame, latest: DataFrame) -> DataFrame:
                              "state", "country", "capacity", "pitch", "flood_light", "established_dt",
                              "playing_area", "other_sports", "curator", "latitude", "longitude"),
                ["name_key", "city_key"], "left")
-    in_range = (F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    # A coordinate out of range voids both; a missing one voids nothing.
+    in_range = (F.coalesce(F.col("latitude").between(-90, 90), F.lit(True))
+                & F.coalesce(F.col("longitude").between(-180, 180), F.lit(True)))
     return j.select(
         "venue_id", "venue_name", "city", "source_record_id", "state", "country",
         F.when(F.col("capacity") != 0, F.col("capacity")).alias("capacity"),
