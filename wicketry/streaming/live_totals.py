@@ -14,10 +14,18 @@ overwrite), after materialising the merged rows, so replays are idempotent.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# Functions of this module run inside Python tasks; shipping them by value
+# lets executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from wicketry.functions.json import as_array, int_leaf, text_leaf
 from wicketry.sources import landing, rawload
 from wicketry.streaming.landing_log import FILE_SCHEMA, LINE_SCHEMA, landing_stream
