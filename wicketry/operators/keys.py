@@ -52,7 +52,6 @@ def append_members(existing: DataFrame, candidates: DataFrame, natural_key: list
     """
     fresh = candidates.select(*natural_key).distinct().join(
         existing.select(*natural_key), natural_key, "left_anti")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    numbered = number_rows(fresh, natural_key, "_seq", start=0)
-    return numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("_seq") + 1).cast("bigint").alias(id_col), *natural_key)
+    # The current largest id is one number, read once.
+    top = existing.agg(F.max(id_col)).first()[0] or 0
+    return number_rows(fresh, natural_key, id_col, start=top + 1).select(id_col, *natural_key)
