@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wicketry.functions.json import as_array, as_object, int_leaf, text_leaf, vget
 from wicketry.operators.flatten import flatten_array, flatten_object
 from wicketry.operators.latest import latest_per_key, nulls_lowest
-from wicketry.plans.clean import DOC_ID, delivery_elements, match_header
+from wicketry.plans.clean import delivery_elements, match_header
 
 LATEST_COLUMNS = [
     "match_type", "match_type_number", "revision", "event_name", "match_stage", "event_date",
