@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketry.session import cut_lineage
+
 MATCH_FACT_MEASURES = ["overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored",
                        "fours", "sixes", "total_score", "wicket_lost"]
 
@@ -80,6 +82,8 @@ def match_fact(clean: DataFrame, deliveries: DataFrame, dates: DataFrame, teams:
         F.max("over").alias("over_m"),
         F.count_if(F.col("player_out").isNotNull()).alias("wk"),
     )
+    # Read three times below (both sides and the match total): settle it once.
+    per_team = cut_lineage(per_team)
     per_match = per_team.groupBy("match_type_number").agg(F.sum("n").alias("all_n"))
 
     m = (
@@ -200,7 +204,8 @@ def match_fact_corrected(latest: DataFrame, balls: DataFrame, dates: DataFrame,
                          types: DataFrame, venues: DataFrame, referees: DataFrame,
                          officials: DataFrame) -> DataFrame:
     """One scorecard row per latest match; sides without balls get zeros."""
-    totals = side_totals(balls)
+    # One row per match and side, read for both sides: settle it once.
+    totals = cut_lineage(side_totals(balls))
     key = ["match_type", "match_type_number"]
     m = latest.select(*key, "event_date", "first_team", "second_team", "venue", "city", "overs",
                       "toss_winner", "toss_decision", "match_result", "winner",
