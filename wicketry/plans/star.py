@@ -6,7 +6,7 @@ Every dimension is a distinct projection of a clean table, numbered with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketry.functions.calendar import calendar_columns
@@ -64,9 +64,21 @@ def _calendar(dates: DataFrame) -> DataFrame:
 
 
 def date_dim(clean: DataFrame) -> DataFrame:
-    """One calendar row per clean match row (dates are not deduplicated)."""
-    dates = clean.where(F.col("event_date").isNotNull()).select(F.col("event_date").alias("full_dt"))
-    return _calendar(dates)
+    """One calendar row per clean match row (dates are not deduplicated).
+
+    Rows are counted per date first (a map-side combine, so a date shared by
+    a large share of matches is reduced before the shuffle).  The distinct
+    dates are bounded by the days the data spans, so their running totals
+    come from one small ordered window; each date then expands to its block
+    of consecutive ids.
+    """
+    per_day = clean.where(F.col("event_date").isNotNull()).groupBy(
+        F.col("event_date").alias("full_dt")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("full_dt").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_day.withColumn("_first", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint"))
+    rows = blocks.select("full_dt", F.explode(F.sequence(
+        F.col("_first"), F.col("_first") + F.col("_n").cast("bigint") - 1)).alias("date_id"))
+    return rows.select("date_id", *calendar_columns(F.col("full_dt")))
 
 
 def date_dim_corrected(latest: DataFrame) -> DataFrame:
