@@ -11,7 +11,7 @@ def _side(row, x):
     return [row[f"{m}_by_team_{x}"] for m in SIDE]
 
 
-def test_match_fact_reference_form(spark, edge_dir):
+def test_match_fact_classic_form(spark, edge_dir):
     rows = jobs.match_fact(spark, edge_dir).where(EDGE).collect()
     assert sorted(r.match_id for r in rows) == [9001, 9001, 9002, 9002]
     m9001 = [r for r in rows if r.match_id == 9001]
@@ -48,7 +48,7 @@ def test_delivery_facts(spark, edge_dir):
     assert {r.child_value: r.orphan_rows for r in orphans}[9004] > 0
 
 
-def test_reference_scorecard_checks(spark, edge_dir):
+def test_classic_scorecard_checks(spark, edge_dir):
     runs = [(r.team_name, r.batter, r.runs) for r in jobs.batter_runs(spark, edge_dir, number=9001).collect()]
     assert runs == [("Avon", "A1", 4), ("Avon", "A2", 6), ("Brent", "B1", 4)]
     fixed = [(r.batter, r.runs) for r in

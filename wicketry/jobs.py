@@ -195,7 +195,7 @@ def delivery_fact_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     return _data(spark, source_dir, materialize=True).delivery_fact_corrected
 
 
-# -- reference checks ---------------------------------------------------------
+# -- spot checks ------------------------------------------------------------
 
 def batter_runs(spark: SparkSession, source_dir: str, number: int = DEFAULT_MATCH_NUMBER) -> DataFrame:
     return reports.batter_runs(_data(spark, source_dir).deliveries, number)

@@ -1,6 +1,6 @@
 """Facts of the consumption zone: the match scorecard and the delivery fact.
 
-Two forms are built.  The reference form reproduces the original warehouse
+Two forms are built.  The classic form reproduces the classic warehouse
 load exactly, including its row multiplication and NULL handling; the
 corrected form gives one row per match and one per ball.
 
@@ -62,7 +62,7 @@ def _num(c: str):
 
 def match_fact(clean: DataFrame, deliveries: DataFrame, dates: DataFrame, teams: DataFrame,
                types: DataFrame, venues: DataFrame) -> DataFrame:
-    """The reference scorecard fact.
+    """The classic scorecard fact.
 
     Every clean header row is joined to its dimensions (inner) and to every
     clean delivery row sharing its match number, then grouped by the ids,
