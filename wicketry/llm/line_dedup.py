@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.llm.tables import read_table
+from wicketry.session import cut_lineage
 
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -41,6 +42,7 @@ def repeated_line_positions(docs: DataFrame, min_chars: int = 20, min_docs: int
              .where(F.length("key") >= min_chars)
              .select("doc_id", "position", F.xxhash64("key").alias("h1"),
                      F.xxhash64(F.lit(1), "key").alias("h2")))
+    lines = cut_lineage(lines)
     shared = (lines.groupBy("h1", "h2")
               .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .where(F.col("n") >= min_docs).select("h1", "h2", "keeper"))
@@ -60,7 +62,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     """
     found = repeated_line_positions(docs.where(F.col("doc_id").isNotNull()), min_chars, min_docs)
     found = found.select(F.col("doc_id").alias("_line_doc"), F.col("positions").alias("_line_cuts"))
-    joined = docs.join(found, docs["doc_id"] == F.col("_line_doc"), "left")
+    # Hashing the small side spares a sort of all texts.
+    joined = docs.join(found.hint("shuffle_hash"), docs["doc_id"] == F.col("_line_doc"), "left")
     joined = joined.withColumn("_lines", _lines(F.col("text")))
     n_lines = F.size("_lines")
     # The kept lines are the runs between two dropped positions, so the work is

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,43 +37,55 @@ _CACHED_WORDS = 400_000
 class WordTokenizer:
     """Token ids by a vocabulary that never joins words across white space.
 
-    A word's ids are worked out once and kept; the cache starts anew when full.
+    ``ids`` maps a word to its ids as little-endian unsigned 32-bit integers;
+    each word is worked out once and kept, and the map starts anew when full.
+    Words of plain Latin letters, digits and marks go straight to the merge
+    model, which is several times faster; all others take the whole tokenizer.
     """
 
+    # Unchanged by composition, lower-cased letter by letter, free of control strings.
+    _PLAIN = re.compile(r"[!-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+    # The vocabulary's own way to split a lower-cased word.
+    _SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u00FF]+|[0-9]|[^a-z0-9\u00DF-\u00FF]+")
+
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = set().union(*split) - self.places.keys()
-        if len(self.places) + len(new) > _CACHED_WORDS:
-            self.clear()
-            new = set().union(*split)
-        if new:
-            self._learn(list(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[at]
-            shift = np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
-            out.append(self.ids[shift + np.arange(len(shift))])
-        return out
+        self.model = self.tokenizer.model
+        # Byte-level vocabularies write each byte as a visible character.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [b for b in range(256) if b not in visible]
+        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
+        self.ids = _Learned(self._encode)
+
+    def _encode(self, word: str) -> bytes:
+        if self._PLAIN.fullmatch(word):
+            pieces = self._SPLIT.findall(word.lower())
+            ids = [t.id for p in pieces
+                   for t in self.model.tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def trim(self) -> None:
+        """Start the map anew when it is full."""
+        if len(self.ids) > _CACHED_WORDS:
+            self.ids.clear()
+
+    def encode(self, text: str) -> bytes:
+        self.trim()
+        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+        return b"".join(map(self.ids.__getitem__, words))
+
+
+class _Learned(dict):
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.learn(word)
+        return found
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -82,20 +96,19 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     an empty one and gives one piece with the closing id only.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = WordTokenizer(vocabulary)
+        end = array("I", [END_OF_TEXT]).tobytes()
         for batch in batches:
-            ids_of, texts = batch["doc_id"].tolist(), [t or "" for t in batch["text"]]
-            for first in range(0, len(texts), 500):
-                rows = []
-                for doc, ids in zip(ids_of[first:first + 500], tokenizer.encode_all(texts[first:first + 500])):
-                    ids = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        part = ids[start:start + capacity]
-                        rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()), part.astype(np.int64)))
-                frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-                frame["doc_id"] = frame["doc_id"].astype("Int64")
-                yield frame if with_ids else frame.drop(columns="ids")
+            rows = []
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                ids = tokenizer.encode(text or "") + end
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[start:start + 4 * capacity]
+                    rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part),
+                                 np.frombuffer(part, np.uint32) if with_ids else None))
+            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            frame["doc_id"] = frame["doc_id"].astype("Int64")
+            yield frame if with_ids else frame.drop(columns="ids")
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(cut, schema + ", ids array<bigint>" * with_ids)
