@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wicketry.llm.tables import read_table
 
@@ -80,7 +81,7 @@ def _measure_text(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated, int((keys[1:] == keys[:-1]).sum()), len(lines))
 
 
-@F.pandas_udf(", ".join(f"{m} bigint" for m in MEASURES))
+@F.pandas_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
 def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """All measurements of each text; a null text measures as an empty one."""
     for batch in texts:
