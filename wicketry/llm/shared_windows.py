@@ -31,6 +31,7 @@ from wicketry.session import scratch_path
 _ANCHORS_A_BUCKET = 1_000_000
 _BYTES_A_BLOCK = 12_000_000
 _BYTES_A_SHARD = 1_500_000
+_BYTES_A_LANE = 200_000
 _PLACE = np.uint64((1 << 20) - 1)
 _RUN_WINDOWS = 1 << 16
 
@@ -91,7 +92,7 @@ def _unpack(column: pd.Series, kind: str) -> np.ndarray:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -112,6 +113,8 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + int(size * kind.anchors_a_byte / _ANCHORS_A_BUCKET)
     blocks = 1 + size // _BYTES_A_BLOCK // 2 * 2  # odd, so that regular ids spread
+    # Anchors fall into lanes and lanes into shards; a lane and a digest name a stretch.
+    lanes = 1 + size // _BYTES_A_LANE
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
@@ -155,9 +158,9 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
             grams, part = kind.read(texts["text"].iat[i])
             first, last, anchors = anchor_runs(grams, span)
             known = np.isin(_short(anchors, buckets), wanted[low[i]:high[i]])
-            for anchor, a, b in zip(anchors[known].view(np.int64).tolist(), first[known].tolist(), last[known].tolist()):
+            for lane, a, b in zip((anchors[known] % np.uint64(lanes)).tolist(), first[known].tolist(), last[known].tolist()):
                 content = part(a, b + kind.window)
-                name = (anchor, xxhash.xxh64_intdigest(content) - 2**63)
+                name = (lane, xxhash.xxh64_intdigest(content) - 2**63)
                 if (row := held.get(name)) is None:
                     row = held[name] = (content, array("q"), array("i"))
                 row[1].append(int(ids[i]))
@@ -165,13 +168,13 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
         return pd.DataFrame(
             [(key[0], *name, content, len(owner), min(owner), owner.tobytes(), first.tobytes())
              for name, (content, owner, first) in held.items()],
-            columns=["block", "anchor", "digest", "content", "copies", "least_doc", "docs", "firsts"])
+            columns=["block", "lane", "digest", "content", "copies", "least_doc", "docs", "firsts"])
 
     def judged(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        one = rows.groupby(["anchor", "digest"], as_index=False).agg(
+        one = rows.groupby(["lane", "digest"], as_index=False).agg(
             {"content": "first", "copies": "sum", "least_doc": "min"})
         one["verdict"] = judge(one["content"].tolist(), one["copies"].to_numpy(), one["least_doc"].to_numpy())
-        return one[["anchor", "digest", "verdict"]]
+        return one[["lane", "digest", "verdict"]]
 
     def finished(key: tuple[int], texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         of: dict[int, list[tuple[int, bytes]]] = {}
@@ -189,12 +192,12 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
     dealt = known.select("doc_id", "text").mapInPandas(deal, "dealt int, anchors binary, docs binary")
     hits = dealt.groupBy("dealt").applyInPandas(again, "dealt int, docs binary, anchors binary")
     stretches = staged(known.groupBy("block").cogroup(hits.groupBy("dealt")).applyInPandas(
-        cut, "block int, anchor bigint, digest bigint, content binary, copies bigint, least_doc bigint, "
+        cut, "block int, lane bigint, digest bigint, content binary, copies bigint, least_doc bigint, "
              "docs binary, firsts binary"), "stretches")
     shards = 1 + (stretches.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // _BYTES_A_SHARD
-    verdicts = (stretches.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "anchor", "digest", "content", "copies", "least_doc")
-                .groupBy("shard").applyInPandas(judged, "anchor bigint, digest bigint, verdict binary"))
-    decided = (stretches.select("block", "anchor", "digest", "docs", "firsts").join(verdicts, ["anchor", "digest"])
+    verdicts = (stretches.select(F.pmod("lane", F.lit(shards)).alias("shard"), "lane", "digest", "content", "copies", "least_doc")
+                .groupBy("shard").applyInPandas(judged, "lane bigint, digest bigint, verdict binary"))
+    decided = (stretches.select("block", "lane", "digest", "docs", "firsts").join(verdicts, ["lane", "digest"])
                .where(F.octet_length("verdict") > 0).select("block", "docs", "firsts", "verdict"))
     done = by_block.groupBy("block").cogroup(decided.groupBy("block")).applyInPandas(
         finished, f"doc_id bigint, known boolean, {schema}")
