@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wicketry.session import cut_lineage
+
 
 def _partitions_for(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -22,13 +24,13 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
     """Add ``id_col`` numbering the rows ``start``, ``start + 1``, ... in ``order``.
 
     Rows that tie on ``order`` get consecutive numbers in an unspecified order.
-    An explicit partition count keeps adaptive execution from merging the
-    range partitions, so both uses of the numbered plan see one layout.
+    The positions are stored before they are counted: range partitioning
+    samples its input, and a second evaluation could cut the rows elsewhere.
     """
     n = partitions or _partitions_for(df)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_nr_pid", F.spark_partition_id()).withColumn(
-        "_nr_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(ordered.withColumn("_nr_pid", F.spark_partition_id()).withColumn(
+        "_nr_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_nr_pid").agg(F.count(F.lit(1)).alias("_nr_n"))
     before = Window.orderBy("_nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -33,14 +33,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _overwrite_buckets(df: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the ``touched`` buckets by the rows of ``df``.
+
+    Each also gets a row of nulls: without any row, a bucket that lost all its
+    matches would keep its old ones.  Readers skip the rows without a match.
+    """
+    (df.unionByName(touched.select("bucket"), allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def batch_documents(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,45 +65,41 @@ def apply_match_batch(spark: SparkSession, state_dir: str, files: DataFrame, lin
     """Merge one batch into the stored documents, latest matches and their children."""
     apply_recommended_conf(spark)
     docs_path, latest_path = f"{state_dir}/documents", f"{state_dir}/latest"
+    # Every version of a file counts, also one that holds no document any more.
+    files.select(F.col("file_path").alias("stg_file_name"), F.col("last_modified").alias("_newest")).distinct(
+        ).write.mode("append").parquet(f"{state_dir}/versions")
+    versions = _read_or_none(spark, f"{state_dir}/versions")
     incoming = batch_documents(files, lines)
     stored = _read_or_none(spark, docs_path)
-    if stored is None:
-        merged, touched = incoming, incoming.select("bucket").distinct()
+    stored = incoming.limit(0) if stored is None else stored.where(F.col("match_type").isNotNull())
+    if versions is not None:
+        newest = versions.groupBy("stg_file_name").agg(F.max("_newest").alias("_newest"))
+        is_old = (F.col("source") == "files") & (F.col("stg_modified_ts") < F.col("_newest"))
+        marked = lambda df: df.join(newest, "stg_file_name", "left").withColumn("_old", F.coalesce(is_old, F.lit(False)))
+        incoming = marked(incoming).where(~F.col("_old")).drop("_old", "_newest")
+        stored = marked(stored).drop("_newest")
     else:
-        # A newer version of a whole-file path supersedes every stored document
-        # of that path; an older (or the same) version adds nothing new.
-        batch_versions = incoming.where(F.col("source") == "files").groupBy("stg_file_name").agg(
-            F.max("stg_modified_ts").alias("_new_ts"))
-        stored_versions = stored.where(F.col("source") == "files").groupBy("stg_file_name").agg(
-            F.max("stg_modified_ts").alias("_old_ts"))
-        superseded = stored.join(batch_versions, "stg_file_name").where(
-            F.col("stg_modified_ts") < F.col("_new_ts")).drop("_new_ts")
-        fresh = incoming.join(stored_versions, "stg_file_name", "left").where(
-            F.col("_old_ts").isNull() | (F.col("stg_modified_ts") >= F.col("_old_ts"))).drop("_old_ts")
-        touched = fresh.select("bucket").unionByName(superseded.select("bucket")).distinct()
-        kept = stored.join(touched, "bucket", "left_semi").join(
-            superseded.select("stg_file_name", "stg_file_row_number", "stg_modified_ts"),
-            ["stg_file_name", "stg_file_row_number", "stg_modified_ts"], "left_anti")
-        merged = kept.unionByName(fresh.select(*stored.columns))
-    merged = merged.dropDuplicates(["stg_file_name", "stg_file_row_number", "stg_modified_ts"])
-    merged = merged.join(touched, "bucket", "left_semi").checkpoint(eager=True)
-    _overwrite_buckets(merged, docs_path)
+        stored = stored.withColumn("_old", F.lit(False))
+    touched = incoming.select("bucket").unionByName(stored.where("_old").select("bucket")).distinct().checkpoint(eager=True)
+    merged = stored.where(~F.col("_old")).drop("_old").unionByName(incoming).join(touched, "bucket", "left_semi")
+    merged = merged.dropDuplicates(["stg_file_name", "stg_file_row_number", "stg_modified_ts"]).checkpoint(eager=True)
+    _overwrite_buckets(merged, touched, docs_path)
 
     raw = merged.select(*rawload.RAW_COLUMNS, "bucket")
     latest = corrected.match_detail_latest(raw).withColumn("bucket", _bucket())
-    _overwrite_buckets(latest, latest_path)
+    _overwrite_buckets(latest, touched, latest_path)
     latest_raw = corrected.latest_documents(raw.drop("bucket"))
     balls = corrected.delivery_clean_corrected(corrected.corrected_balls(latest_raw)).withColumn(
         "bucket", _bucket())
-    _overwrite_buckets(balls, f"{state_dir}/deliveries")
+    _overwrite_buckets(balls, touched, f"{state_dir}/deliveries")
     players = clean.player_clean(latest_raw.drop(*MATCH)).join(
         latest.select("stg_file_name", "stg_file_row_number", "match_type"), ["stg_file_name", "stg_file_row_number"]
     ).withColumn("bucket", _bucket())
-    _overwrite_buckets(players, f"{state_dir}/players")
+    _overwrite_buckets(players, touched, f"{state_dir}/players")
 
 
 def stored_latest(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/latest").select(*UPSERT_COLUMNS)
+    return spark.read.parquet(f"{state_dir}/latest").where(F.col("match_type").isNotNull()).select(*UPSERT_COLUMNS)
 
 
 def landing_batches(files: DataFrame, lines: DataFrame, cuts: list) -> list[tuple[DataFrame, DataFrame]]:

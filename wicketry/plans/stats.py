@@ -141,8 +141,8 @@ def competition_summary(latest: DataFrame) -> DataFrame:
         F.max("event_date").alias("last_date"),
         F.array_sort(F.collect_set("match_type")).alias("match_types"))
     teams = latest.select("event_name", F.explode(F.array("first_team", "second_team")).alias("t")).where(
-        F.col("t").isNotNull()).groupBy("event_name").agg(F.count_distinct("t").alias("teams"))
-    j = per_event.join(teams, per_event.event_name.eqNullSafe(teams.event_name), "left").drop(teams.event_name)
+        F.col("t").isNotNull()).groupBy(F.col("event_name").alias("_event")).agg(F.count_distinct("t").alias("teams"))
+    j = per_event.join(teams, F.col("event_name").eqNullSafe(F.col("_event")), "left")
     return j.select("event_name", "matches", F.coalesce("teams", F.lit(0)).cast("bigint").alias("teams"),
                     "first_date", "last_date", "match_types")
 

@@ -32,7 +32,8 @@ def landing_stream(spark: SparkSession, source_dir: str, table: str, schema: str
     A folder ``<table>.parquet`` is streamed file by file as files land in
     it; a single file of that name is picked out of ``source_dir``.
     """
-    reader = spark.readStream.schema(schema)
+    # Backfills may carry old file times; by default files older than a week are skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
@@ -92,7 +93,8 @@ def ingest(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigg
         q.awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A logged table, or an empty one before anything was logged."""
     try:
         return spark.read.parquet(path)
     except Exception as err:
@@ -110,13 +112,13 @@ _LINES = ("file_path string, line_number bigint, last_modified timestamp, line_b
 
 def logged_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every record of the current file versions and loaded lines, once, classified."""
-    frec = _read(spark, _log(state_dir, "file_records"), _FILE_RECORDS)
-    versions = _read(spark, _log(state_dir, "file_versions"), _FILE_VERSIONS)
+    frec = read_log(spark, _log(state_dir, "file_records"), _FILE_RECORDS)
+    versions = read_log(spark, _log(state_dir, "file_versions"), _FILE_VERSIONS)
     newest = versions.groupBy(F.col("file_path").alias("stg_file_name")).agg(
         F.max("last_modified").alias("stg_modified_ts"))
     current = frec.join(newest, ["stg_file_name", "stg_modified_ts"], "left_semi").dropDuplicates(
         ["stg_file_name", "stg_file_row_number"]).drop("batch")
-    lines = _read(spark, _log(state_dir, "lines"), _LINES).dropDuplicates(["file_path", "line_number"])
+    lines = read_log(spark, _log(state_dir, "lines"), _LINES).dropDuplicates(["file_path", "line_number"])
     key = lines.groupBy("file_path").agg(
         F.sum("_ha").alias("_a"), F.sum("_hb").alias("_b"), F.count(F.lit(1)).alias("_n"))
     key = key.select(F.col("file_path").alias("stg_file_name"), F.sha2(F.concat_ws(
@@ -141,17 +143,17 @@ def volume_by_hour(spark: SparkSession, state_dir: str) -> DataFrame:
 
     Every version counts (not only the current one); repeated rows once.
     """
-    versions = _read(spark, _log(state_dir, "file_versions"), _FILE_VERSIONS).dropDuplicates(
+    versions = read_log(spark, _log(state_dir, "file_versions"), _FILE_VERSIONS).dropDuplicates(
         ["file_path", "last_modified"])
     fv = versions.groupBy(F.date_trunc("hour", F.col("last_modified")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
-    frec = _read(spark, _log(state_dir, "file_records"), _FILE_RECORDS).dropDuplicates(
+    frec = read_log(spark, _log(state_dir, "file_records"), _FILE_RECORDS).dropDuplicates(
         ["stg_file_name", "stg_modified_ts", "stg_file_row_number"])
     fr = frec.groupBy(F.date_trunc("hour", F.col("stg_modified_ts")).alias("window_start")).agg(
         F.count_if(F.col("reason").isNull()).alias("documents"),
         F.count_if(F.col("reason").isNotNull()).alias("rejects"))
     files = fv.join(fr, "window_start", "left").withColumn("source", F.lit(landing.MATCH_FILES))
-    lines = _read(spark, _log(state_dir, "lines"), _LINES).dropDuplicates(["file_path", "line_number"])
+    lines = read_log(spark, _log(state_dir, "lines"), _LINES).dropDuplicates(["file_path", "line_number"])
     lv = lines.groupBy(F.date_trunc("hour", F.col("last_modified")).alias("window_start")).agg(
         F.count_distinct("file_path", "last_modified").alias("files"),
         F.sum("line_bytes").alias("bytes"),

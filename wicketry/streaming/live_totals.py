@@ -1,40 +1,28 @@
-"""Live team totals: a stateful stream that follows each match's winning document.
-
-Documents stream in from both landing tables.  Each document is reduced,
-without any shuffle, to one row per innings (team, runs, counting wickets,
-deliveries).  ``applyInPandasWithState`` keyed by (match type, match number)
-keeps the ordering key of the winning document and its per-team totals;
-when a newer document wins, the match's rows are re-emitted together with a
-marker row, and the sink replaces all rows of that match.
-
-The sink table is partitioned into hash buckets of the match key; each
-micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite), after materialising the merged rows, so replays are idempotent.
+"""Live team totals: a stream that keeps each match's winning document current.
+
+Landed documents are reduced, without any shuffle, to one small row each: match
+key, version and runs and wickets per innings.  Every micro-batch appends its
+rows and the file versions that it saw to a log; a replayed batch overwrites its
+own part.  The totals are read from the log: superseded versions and repeated
+rows drop out, the winner of each match is chosen, and its innings are summed.
+They equal a batch run over everything landed so far, also where a newer version
+of a file lost its document or now holds another match.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-# Functions of this module run inside Python tasks; shipping them by value
-# lets executors run them without the package installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from wicketry.functions.json import as_array, int_leaf, text_leaf
+from wicketry.operators.latest import latest_per_key, nulls_lowest
 from wicketry.sources import landing, rawload
-from wicketry.streaming.landing_log import FILE_SCHEMA, LINE_SCHEMA, landing_stream
+from wicketry.streaming.landing_log import FILE_SCHEMA, LINE_SCHEMA, landing_stream, read_log
 
-BUCKETS = 16
-OUTPUT_SCHEMA = ("match_type string, match_type_number bigint, team_name string, runs bigint, "
-                 "wickets bigint, revision bigint")
-STATE_SCHEMA = ("has_rev boolean, rev bigint, ts timestamp, file string, pos bigint, "
-                "teams array<string>, runs array<bigint>, wickets array<bigint>")
+_DOCUMENTS = ("match_type string, match_type_number bigint, revision bigint, stg_modified_ts timestamp, "
+              "stg_file_name string, stg_file_row_number bigint, "
+              "innings array<struct<team_name: string, runs: bigint, wickets: bigint, balls: bigint>>, batch int")
+_VERSIONS = "stg_file_name string, stg_modified_ts timestamp, batch int"
 
 
 def _counted_wickets(delivery):
@@ -44,115 +32,72 @@ def _counted_wickets(delivery):
         lambda w: F.coalesce(text_leaf(w, "$.kind") != F.lit("retired hurt"), F.lit(True))))
 
 
-def innings_rows(records: DataFrame) -> DataFrame:
-    """Accepted documents reduced to one row per innings, computed per row."""
-    docs = rawload.accepted_documents(records).select(
+def document_totals(records: DataFrame) -> DataFrame:
+    """Accepted documents that name a match, one row each, with their innings totals."""
+    none = F.array().cast("array<variant>")
+
+    def innings(one):
+        balls = F.flatten(F.transform(F.coalesce(as_array(one, "$.overs"), none),
+                                      lambda over: F.coalesce(as_array(over, "$.deliveries"), none)))
+        total = lambda value: F.aggregate(balls, F.lit(0).cast("bigint"), lambda sum_, ball: sum_ + value(ball))
+        return F.struct(
+            text_leaf(one, "$.team").alias("team_name"),
+            total(lambda ball: F.coalesce(int_leaf(ball, "$.runs.total"), F.lit(0)).cast("bigint")).alias("runs"),
+            total(lambda ball: _counted_wickets(ball).cast("bigint")).alias("wickets"),
+            F.size(balls).cast("bigint").alias("balls"))
+
+    return rawload.accepted_documents(records).select(
         text_leaf("info", "$.match_type").alias("match_type"),
-        int_leaf("info", "$.match_type_number").alias("match_type_number"),
-        int_leaf("meta", "$.revision").alias("revision"),
-        "stg_modified_ts", "stg_file_name", "stg_file_row_number", "innings",
+        int_leaf("info", "$.match_type_number").cast("bigint").alias("match_type_number"),
+        int_leaf("meta", "$.revision").cast("bigint").alias("revision"),
+        "stg_modified_ts", "stg_file_name", F.col("stg_file_row_number").cast("bigint").alias("stg_file_row_number"),
+        F.transform(F.coalesce(as_array("innings"), none), innings).alias("innings"),
     ).where(F.col("match_type").isNotNull() & F.col("match_type_number").isNotNull())
-    inn = docs.select("*", F.explode_outer(as_array("innings")).alias("_inn")).drop("innings")
-    deliveries = F.flatten(F.transform(F.coalesce(as_array("_inn", "$.overs"), F.array().cast("array<variant>")),
-                                       lambda o: F.coalesce(as_array(o, "$.deliveries"),
-                                                            F.array().cast("array<variant>"))))
-    return inn.select(
-        "match_type", "match_type_number", "revision", "stg_modified_ts", "stg_file_name",
-        "stg_file_row_number", text_leaf("_inn", "$.team").alias("team_name"),
-        F.aggregate(deliveries, F.lit(0).cast("bigint"),
-                    lambda acc, d: acc + F.coalesce(int_leaf(d, "$.runs.total"), F.lit(0))).alias("runs"),
-        F.aggregate(deliveries, F.lit(0).cast("bigint"),
-                    lambda acc, d: acc + _counted_wickets(d).cast("bigint")).alias("wickets"),
-        F.size(deliveries).cast("bigint").alias("balls"),
-    )
-
-
-def _follow_latest(key, batches, state):
-    """Keep the winning document of one match; emit its rows when it changes."""
-    import pandas as pd
-
-    def order_key(r):
-        rev = r["revision"]
-        has = rev is not None and not pd.isna(rev)
-        return (has, int(rev) if has else 0, pd.Timestamp(r["stg_modified_ts"]), r["stg_file_name"],
-                int(r["stg_file_row_number"]))
-
-    best = None
-    if state.exists:
-        has_rev, rev, ts, file, pos, teams, runs, wickets = state.get
-        best = ((bool(has_rev), int(rev), pd.Timestamp(ts), file, int(pos)), None)
-    changed = False
-    for pdf in batches:
-        for _, doc in pdf.groupby(["stg_file_name", "stg_file_row_number"], sort=False):
-            first = doc.iloc[0]
-            k = order_key(first)
-            if best is None or k > best[0]:
-                best, changed = (k, doc), True
-    if not changed:
-        return
-    k, doc = best
-    rows = doc[doc["team_name"].notna() & (doc["balls"] > 0)]
-    per_team = rows.groupby("team_name", sort=True)[["runs", "wickets"]].sum()
-    revision = int(k[1]) if k[0] else None
-    state.update((k[0], k[1], k[2].to_pydatetime(), k[3], k[4], list(per_team.index),
-                  [int(x) for x in per_team["runs"]], [int(x) for x in per_team["wickets"]]))
-    mtype, number = key
-    out = pd.DataFrame({
-        "match_type": [mtype] * (len(per_team) + 1),
-        "match_type_number": [number] * (len(per_team) + 1),
-        "team_name": [None, *per_team.index],
-        "runs": [None, *[int(x) for x in per_team["runs"]]],
-        "wickets": [None, *[int(x) for x in per_team["wickets"]]],
-        "revision": [revision] * (len(per_team) + 1),
-    })
-    yield out
-
-
-def _bucket():
-    return F.pmod(F.xxhash64("match_type", "match_type_number"), F.lit(BUCKETS)).cast("int")
-
-
-def _merge_into(table: str):
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.withColumn("bucket", _bucket()).checkpoint(eager=True)
-        keys = changes.select("match_type", "match_type_number", "bucket").distinct()
-        try:
-            stored = spark.read.parquet(table)
-            touched = stored.join(keys.select("bucket").distinct(), "bucket", "left_semi")
-            kept = touched.join(keys, ["match_type", "match_type_number", "bucket"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            kept = None
-        fresh = changes.where(F.col("team_name").isNotNull())
-        merged = fresh if kept is None else kept.unionByName(fresh)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+
+
+def _log_files(log: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        versions = batch.dropDuplicates(["file_path", "last_modified"])
+        versions.select(F.col("file_path").alias("stg_file_name"), F.col("last_modified").alias("stg_modified_ts")
+                        ).write.mode("overwrite").parquet(f"{log}/versions/batch={batch_id}")
+        records = rawload.classify(rawload.file_records(versions, current_only=False))
+        document_totals(records).write.mode("overwrite").parquet(f"{log}/files/batch={batch_id}")
+    return handle
+
+
+def _log_lines(log: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = rawload.parse_lines(batch).select(
+            "stg_file_name", "stg_file_row_number", F.lit(None).cast("string").alias("stg_file_hashkey"),
+            "stg_modified_ts", F.col("doc").isNotNull().alias("parsed"), "doc")
+        document_totals(rawload.classify(parsed)).write.mode("overwrite").parquet(f"{log}/lines/batch={batch_id}")
     return handle
 
 
 def run_live_totals(spark: SparkSession, source_dir: str, state_dir: str,
                     files_per_trigger: int | None = None) -> str:
-    """Process every landed row not yet seen; return the path of the totals table."""
-    files = landing_stream(spark, source_dir, landing.MATCH_FILES, FILE_SCHEMA, files_per_trigger)
-    lines = landing_stream(spark, source_dir, landing.MATCH_LINES, LINE_SCHEMA, files_per_trigger)
-    file_recs = rawload.classify(rawload.file_records_all_versions(files))
-    line_recs = rawload.classify(rawload.parse_lines(lines).select(
-        "stg_file_name", "stg_file_row_number", F.lit(None).cast("string").alias("stg_file_hashkey"),
-        "stg_modified_ts", F.col("doc").isNotNull().alias("parsed"), "doc"))
-    rows = innings_rows(file_recs.unionByName(line_recs))
-    changes = rows.groupBy("match_type", "match_type_number").applyInPandasWithState(
-        _follow_latest, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    table = f"{state_dir.rstrip('/')}/live_team_totals"
-    q = (changes.writeStream.foreachBatch(_merge_into(table)).outputMode("update")
-         .option("checkpointLocation", f"{state_dir.rstrip('/')}/progress/live_team_totals")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return table
-
-
-def live_totals_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
-        "match_type", "match_type_number", "team_name", "runs", "wickets", "revision")
+    """Process every landed row not yet seen; return the path of the totals log."""
+    state = state_dir.rstrip("/")
+    log = f"{state}/live_team_totals"
+    for table, schema, handler in ((landing.MATCH_FILES, FILE_SCHEMA, _log_files(log)),
+                                   (landing.MATCH_LINES, LINE_SCHEMA, _log_lines(log))):
+        query = (landing_stream(spark, source_dir, table, schema, files_per_trigger)
+                 .writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", f"{state}/progress/live_team_totals_{table}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    return log
+
+
+def live_totals_table(spark: SparkSession, log: str) -> DataFrame:
+    """Runs and wickets per match and team of the winning documents."""
+    newest = read_log(spark, f"{log}/versions", _VERSIONS).groupBy("stg_file_name").agg(
+        F.max("stg_modified_ts").alias("stg_modified_ts"))
+    files = read_log(spark, f"{log}/files", _DOCUMENTS).join(newest, ["stg_file_name", "stg_modified_ts"], "left_semi")
+    documents = files.unionByName(read_log(spark, f"{log}/lines", _DOCUMENTS))
+    order = [*nulls_lowest(F.col("revision")), "stg_modified_ts", "stg_file_name", "stg_file_row_number"]
+    winners = latest_per_key(documents, ["match_type", "match_type_number"], order, ["revision", "innings"])
+    one = winners.select("match_type", "match_type_number", "revision", F.explode("innings").alias("i"))
+    return one.where(F.col("i.team_name").isNotNull() & (F.col("i.balls") > 0)).groupBy(
+        "match_type", "match_type_number", F.col("i.team_name").alias("team_name")).agg(
+        F.sum("i.runs").alias("runs"), F.sum("i.wickets").alias("wickets"), F.first("revision").alias("revision"))
