@@ -24,6 +24,18 @@ def test_ids_equal_the_whole_tokenizer(tokenizer):
         assert np.frombuffer(tokenizer.encode(text), np.uint32).tolist() == whole
 
 
+def best_fit_decreasing(counts, capacity):
+    """Sequences needed when pieces are placed one by one, longest first, each in the tightest gap."""
+    gaps = []
+    for length in sorted((n for n, c in counts.items() for _ in range(c)), reverse=True):
+        fits = [i for i, gap in enumerate(gaps) if gap >= length]
+        if fits:
+            gaps[min(fits, key=gaps.__getitem__)] -= length
+        else:
+            gaps.append(capacity - length)
+    return len(gaps)
+
+
 def test_plan_places_every_length_within_the_capacity():
     rng = random.Random(3)
     for _ in range(100):
@@ -42,11 +54,7 @@ def test_plan_places_every_length_within_the_capacity():
                 assert offset == end
                 end += length
             assert end <= capacity
-        # No packing can do with fewer: by total length, by halves, and by two pieces over a third each.
-        least = max(-(-sum(n * c for n, c in counts.items()) // capacity),
-                    sum(c for n, c in counts.items() if 2 * n > capacity),
-                    -(-sum(c for n, c in counts.items() if 3 * n > capacity) // 2))
-        assert len(taken) <= 11 * least / 9 + 1
+        assert len(taken) <= best_fit_decreasing(counts, capacity)
 
 
 def test_pieces_cover_their_documents(documents, tokenizer, odd_texts):
