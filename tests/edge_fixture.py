@@ -111,3 +111,15 @@ def write_edge_landing(spark, folder: str) -> str:
     lines.coalesce(1).write.parquet(f"{folder}/match_lines.parquet")
     venues.coalesce(1).write.parquet(f"{folder}/venue_registry.parquet")
     return folder
+
+
+def write_documents(spark, folder: str, documents: list[str]) -> str:
+    """A landing area of one file per document, without exports."""
+    files = spark.createDataFrame(
+        [(f"cup/{i}.json", len(text.encode("utf-8")), T0, text) for i, text in enumerate(documents)],
+        "file_path string, size_bytes bigint, last_modified timestamp, content string")
+    lines = spark.createDataFrame(
+        [], "file_path string, line_number bigint, last_modified timestamp, line string")
+    files.coalesce(1).write.parquet(f"{folder}/match_files.parquet")
+    lines.write.parquet(f"{folder}/match_lines.parquet")
+    return folder

@@ -251,6 +251,16 @@ def partnerships(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecards.partnerships(_data(spark, source_dir).balls_corrected)
 
 
+def batting_partnership_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two batters of each partnership and what either contributed."""
+    return scorecards.batting_partnership_pairs(_data(spark, source_dir).balls_corrected)
+
+
+def bowler_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bowler's spells of overs from one end, with runs and wickets."""
+    return scorecards.bowler_spells(_data(spark, source_dir).balls_corrected)
+
+
 def over_progression(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecards.over_progression(_data(spark, source_dir).balls_corrected)
 
@@ -258,17 +268,33 @@ def over_progression(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- statistics ---------------------------------------------------------------
 
 def player_career_batting(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     bat = scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail)
     return stats.player_career_batting(bat, stats.registry_people(d.latest_raw))
 
 
 def player_career_bowling(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     return stats.player_career_bowling(scorecards.bowling_scorecard(d.balls_corrected),
                                        stats.registry_people(d.latest_raw))
 
 
+def player_career_fielding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career catches, stumpings and run-outs per person and match type."""
+    return stats.player_career_fielding(_data(spark, source_dir).balls_with_people)
+
+
+def batter_bowler_matchups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balls, runs, boundaries and dismissals between each batter and bowler."""
+    return stats.batter_bowler_matchups(_data(spark, source_dir).balls_with_people)
+
+
+def competition_net_run_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net run rates per competition, season, match type and team, as league tables rank them."""
+    d = _data(spark, source_dir, materialize="latest")
+    return stats.competition_net_run_rates(d.latest, scorecards.innings_totals(d.balls_corrected))
+
+
 def team_results_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.team_results_by_season(_data(spark, source_dir).latest)
 
@@ -278,7 +304,7 @@ def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def venue_scoring_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     return stats.venue_scoring_profile(d.latest, scorecards.innings_totals(d.balls_corrected))
 
 
@@ -287,7 +313,7 @@ def toss_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_run_scorers_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     bat = scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail)
     return stats.top_run_scorers_by_season(bat, stats.registry_people(d.latest_raw), d.latest)
 
@@ -301,7 +327,7 @@ def official_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_of_match_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.player_of_match_awards(_data(spark, source_dir, materialize="latest").latest_raw)
+    return stats.player_of_match_awards(_data(spark, source_dir).latest_info)
 
 
 def extras_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +343,7 @@ def powerplay_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def result_margins(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.result_margins(_data(spark, source_dir).latest_raw)
+    return stats.result_margins(_data(spark, source_dir).latest_info)
 
 
 # -- data quality -------------------------------------------------------------
@@ -396,6 +422,12 @@ def venue_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     return venues.venue_reconciliation(d.clean, venues.registry_latest(d.venues))
 
 
+def match_venue_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each match with the venue registry record that was in force on its day."""
+    d = _data(spark, source_dir)
+    return venues.match_venue_at_date(d.latest, d.venues)
+
+
 # -- document structure -------------------------------------------------------
 
 def json_leaf_paths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +448,7 @@ def json_path_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- estimates, ratings and models --------------------------------------------
 
 def approx_distinct_players_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     return analytics.approx_distinct_players(d.deliveries_corrected, d.latest)
 
 
@@ -429,7 +461,7 @@ def team_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="latest")
     return analytics.match_winner_model(d.latest, scorecards.innings_totals(d.balls_corrected))
 
 

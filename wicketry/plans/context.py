@@ -83,7 +83,8 @@ class MatchData:
     @cached_property
     def latest(self) -> DataFrame:
         from wicketry.plans import corrected
-        return corrected.match_detail_latest(self.raw)
+        # The staged documents are the winners already; choosing among them again changes nothing.
+        return corrected.match_detail_latest(self.latest_raw if self.materialize == "latest" else self.raw)
 
     @cached_property
     def latest_raw(self) -> DataFrame:
@@ -91,6 +92,20 @@ class MatchData:
         docs = corrected.latest_documents(self.raw)
         return cut_lineage(docs) if self.materialize == "latest" else docs
 
+    @cached_property
+    def latest_info(self) -> DataFrame:
+        """The latest documents without their innings, for reports on headers."""
+        from wicketry.plans import corrected
+        if self.materialize == "latest":
+            return self.latest_raw
+        return corrected.latest_documents(self.raw, roots=("info",))
+
+    @cached_property
+    def balls_with_people(self) -> DataFrame:
+        """Corrected deliveries with their document's map from name to person id."""
+        from wicketry.plans import corrected
+        return corrected.corrected_balls(corrected.with_people(self.latest_raw), extra=("people",))
+
     @cached_property
     def balls_corrected(self) -> DataFrame:
         """Corrected deliveries with internal columns (teams, VARIANT delivery)."""
@@ -180,4 +195,4 @@ class MatchData:
     @cached_property
     def latest_officials(self) -> DataFrame:
         from wicketry.plans import corrected
-        return corrected.latest_officials(self.latest_raw)
+        return corrected.latest_officials(self.latest_info)

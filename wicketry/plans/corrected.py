@@ -54,21 +54,30 @@ def match_detail_latest(raw: DataFrame) -> DataFrame:
     return latest_per_key(header, ["match_type", "match_type_number"], order, payload)
 
 
-def latest_documents(raw: DataFrame) -> DataFrame:
+def latest_documents(raw: DataFrame, roots: tuple[str, ...] = ("meta", "info", "innings")) -> DataFrame:
     """The winning raw document of each match, with its key and teams attached.
 
     The documents ride in the same partial aggregate that picks the winner,
-    so the raw table is read once and shuffled once, by match key.
+    so the raw table is read once and shuffled once, by match key.  Only the
+    given ``roots`` ride along: a report on headers asks for ``info`` alone and
+    never moves an innings.
     """
-    header, order = _ordered_headers(raw, ["meta", "info", "innings"])
-    payload = ["meta", "info", "innings", "stg_file_name", "stg_file_row_number", "stg_file_hashkey",
+    header, order = _ordered_headers(raw, list(roots))
+    payload = [*roots, "stg_file_name", "stg_file_row_number", "stg_file_hashkey",
                "stg_modified_ts", "first_team", "second_team", "event_date", "season"]
     return latest_per_key(header, ["match_type", "match_type_number"], order, payload)
 
 
-def corrected_balls(latest_raw: DataFrame) -> DataFrame:
-    """One row per ball of the latest documents, with internal helper columns."""
-    d = delivery_elements(latest_raw, extra=["match_type", "first_team", "second_team"])
+def with_people(latest_raw: DataFrame) -> DataFrame:
+    """Add ``people``: each document's own map from player name to person id."""
+    ids = F.transform_values(as_object("info", "$.registry.people"), lambda _, v: text_leaf(v, "$"))
+    return latest_raw.withColumn("people", ids)
+
+
+def corrected_balls(latest_raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ball of the latest documents, with internal helper columns
+    and the document's ``extra`` columns."""
+    d = delivery_elements(latest_raw, extra=["match_type", "first_team", "second_team", *extra])
     extras = as_object("_d", "$.extras")
     kinds = F.array_sort(F.map_keys(extras))
     wickets = as_array("_d", "$.wickets")
@@ -100,7 +109,7 @@ def corrected_balls(latest_raw: DataFrame) -> DataFrame:
         F.size(F.filter(F.coalesce(wickets, F.array().cast("array<variant>")),
                         lambda w: F.coalesce(~text_leaf(w, "$.kind").isin(*NOT_BOWLER_WICKETS),
                                              F.lit(True)))).cast("bigint").alias("bowler_wickets"),
-        "first_team", "second_team", "stg_file_name", "stg_file_row_number", "_d",
+        "first_team", "second_team", "stg_file_name", "stg_file_row_number", "_d", *extra,
     )
 
 

@@ -151,9 +151,14 @@ def _grow(spark: SparkSession, path: str, candidates: DataFrame, key: list[str],
 
 
 def apply_dimension_batch(spark: SparkSession, state_dir: str, files: DataFrame, lines: DataFrame) -> None:
-    """Append the batch's new dimension members with ids above the current ones."""
+    """Append the batch's new dimension members with ids above the current ones.
+
+    Every version of a file counts, so members do not depend on whether a file
+    and its rewrite came in one batch or in two.
+    """
     apply_recommended_conf(spark)
-    records = rawload.classify(rawload.file_records(files).unionByName(rawload.line_records(lines)))
+    records = rawload.classify(
+        rawload.file_records(files, current_only=False).unionByName(rawload.line_records(lines)))
     raw = rawload.accepted_documents(records)
     matches = clean.match_detail_clean(raw)
     teams = _grow(spark, f"{state_dir}/team_dim", star.team_names(matches), ["team_name"], "team_id")

@@ -100,6 +100,13 @@ def fall_of_wickets(balls: DataFrame, wickets: DataFrame) -> DataFrame:
         F.col("team_score").cast("bigint"), F.col("legal_balls").cast("bigint"), "over_number", "ball_number")
 
 
+def _partnership_number() -> Column:
+    """One more than the counting wickets on earlier balls of the innings."""
+    before = Window.partitionBy(*INNINGS).orderBy("over_number", "ball_number").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (F.coalesce(F.sum("counted_wickets").over(before), F.lit(0)) + 1).cast("bigint")
+
+
 def partnerships(balls: DataFrame) -> DataFrame:
     """Runs and legal balls of each partnership, split at counting wickets.
 
@@ -107,11 +114,8 @@ def partnerships(balls: DataFrame) -> DataFrame:
     balls.  A ball with k > 1 counting wickets also closes k - 1 empty
     partnerships after its own.
     """
-    before = Window.partitionBy(*INNINGS).orderBy("over_number", "ball_number").rowsBetween(
-        Window.unboundedPreceding, -1)
-    numbered = balls.select(
-        *INNINGS, "total_runs", "is_legal", "counted_wickets",
-        (F.coalesce(F.sum("counted_wickets").over(before), F.lit(0)) + 1).alias("partnership_number"))
+    numbered = balls.select(*INNINGS, "total_runs", "is_legal", "counted_wickets",
+                            _partnership_number().alias("partnership_number"))
     filled = numbered.groupBy(*INNINGS, "partnership_number").agg(
         F.coalesce(F.sum("total_runs"), F.lit(0)).alias("runs"),
         F.count_if("is_legal").alias("legal_balls"),
@@ -127,6 +131,49 @@ def partnerships(balls: DataFrame) -> DataFrame:
         F.col("legal_balls").cast("bigint"), "ended_by_wicket")
 
 
+def batting_partnership_pairs(balls: DataFrame) -> DataFrame:
+    """Each partnership's two batters and what either contributed.
+
+    A batter replaced without a counting wicket (retired hurt) gives the
+    partnership a further row.  Balls that do not name two different batters
+    are left out.
+    """
+    at_crease = balls.select(
+        *INNINGS, _partnership_number().alias("partnership_number"), "batter",
+        F.least("batter", "non_striker").alias("batter_1"), F.greatest("batter", "non_striker").alias("batter_2"),
+        "total_runs", "extras_runs", "batter_runs", faces_ball().alias("_faced"),
+        (F.col("batter") != F.col("non_striker")).alias("_pair")).where("_pair")
+
+    def total(c: Column | str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    own = [out for i in (1, 2) for out in (
+        total(F.when(F.col("batter") == F.col(f"batter_{i}"), F.col("batter_runs"))).alias(f"batter_{i}_runs"),
+        F.count_if((F.col("batter") == F.col(f"batter_{i}")) & F.col("_faced")).alias(f"batter_{i}_balls"))]
+    return at_crease.groupBy(*INNINGS, "partnership_number", "batter_1", "batter_2").agg(
+        total("total_runs").alias("runs"), total("extras_runs").alias("extras"), *own)
+
+
+def bowler_spells(balls: DataFrame) -> DataFrame:
+    """Each bowler's spells: runs of overs from one end, without a missed turn.
+
+    Overs alternate between the ends, so a spell goes on while the bowler's next
+    over is at most two later.
+    """
+    overs = balls.where(F.col("bowler").isNotNull()).groupBy(*INNINGS, "bowler", "over_number").agg(
+        F.count_if("is_legal").alias("legal_balls"),
+        (F.coalesce(F.sum("batter_runs"), F.lit(0)) + F.sum("bowler_extras")).alias("runs_conceded"),
+        F.sum("bowler_wickets").alias("wickets"))
+    order = Window.partitionBy(*INNINGS, "bowler").orderBy("over_number")
+    starts = F.coalesce(F.col("over_number") - F.lag("over_number").over(order) > 2, F.lit(True))
+    spells = overs.withColumn("_starts", starts.cast("bigint")).withColumn(
+        "spell_number", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return spells.groupBy(*INNINGS, "bowler", "spell_number").agg(
+        F.min("over_number").alias("first_over"), F.max("over_number").alias("last_over"),
+        F.count(F.lit(1)).alias("overs_bowled"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ["legal_balls", "runs_conceded", "wickets"]])
+
+
 def over_progression(balls: DataFrame) -> DataFrame:
     """Runs and wickets per over with running totals through the innings."""
     per_over = balls.groupBy(*INNINGS, "over_number").agg(

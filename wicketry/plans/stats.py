@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketry.functions.json import int_leaf, text_leaf
+from wicketry.functions.json import as_array, int_leaf, text_leaf
 from wicketry.operators.flatten import flatten_array, flatten_object
 from wicketry.plans.clean import officials_long
+from wicketry.plans.corrected import NOT_BOWLER_WICKETS
+from wicketry.plans.reports import faces_ball
 
 MATCH = ["match_type", "match_type_number"]
 
@@ -66,6 +68,89 @@ def player_career_bowling(bowling: DataFrame, people: DataFrame) -> DataFrame:
         F.col("best_wickets").cast("bigint"))
 
 
+def batter_bowler_matchups(balls: DataFrame) -> DataFrame:
+    """Balls, runs, boundaries and dismissals between each batter and bowler.
+
+    ``balls`` carries ``people``, its document's map from name to person id, so
+    persons are told apart before one aggregate, without joins.
+    """
+    def dismissed(w):
+        credited = F.coalesce(~text_leaf(w, "$.kind").isin(*NOT_BOWLER_WICKETS), F.lit(True))
+        return credited & F.coalesce(text_leaf(w, "$.player_out") == F.col("batter"), F.lit(False))
+
+    wickets = F.coalesce(as_array("_d", "$.wickets"), F.array().cast("array<variant>"))
+    faced = balls.select(
+        F.col("people")[F.col("batter")].alias("batter_id"), F.col("people")[F.col("bowler")].alias("bowler_id"),
+        "match_type", "batter_runs", "is_four", "is_six", faces_ball().alias("_faced"),
+        F.size(F.filter(wickets, dismissed)).alias("_out"),
+    ).where(F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
+    return faced.groupBy("batter_id", "bowler_id", "match_type").agg(
+        F.count_if("_faced").alias("balls"), F.coalesce(F.sum("batter_runs"), F.lit(0)).alias("runs"),
+        F.count_if("is_four").alias("fours"), F.count_if("is_six").alias("sixes"),
+        F.sum("_out").cast("bigint").alias("dismissals"))
+
+
+# How a dismissal is credited in the field.
+FIELDING_CREDITS = {"caught": "catches", "caught and bowled": "catches", "stumped": "stumpings",
+                    "run out": "run_outs"}
+
+
+def player_career_fielding(balls: DataFrame) -> DataFrame:
+    """Catches, stumpings and run-outs per person and match type.
+
+    ``balls`` carries ``people``, its document's map from name to person id.  A
+    person is credited once per wicket, however often listed; 'caught and
+    bowled' credits the bowler alone.
+    """
+    w = flatten_array(balls, "_d", "$.wickets", "_number", "_w", keep=["match_type", "bowler", "people"])
+    listed = F.transform(F.coalesce(as_array("_w", "$.fielders"), F.array().cast("array<variant>")),
+                         lambda f: text_leaf(f, "$.name"))
+    w = w.select("match_type", "people", text_leaf("_w", "$.kind").alias("kind"),
+                 F.when(text_leaf("_w", "$.kind") == "caught and bowled", F.array("bowler"))
+                 .otherwise(listed).alias("names")).where(F.col("kind").isin(*FIELDING_CREDITS))
+    persons = F.transform(F.filter("names", lambda n: n.isNotNull()),
+                          lambda n: F.struct(F.col("people")[n].alias("id"), n.alias("name")))
+    # One entry per person: the first of those with the same id.
+    once = F.filter(persons, lambda p, i: F.array_position(F.transform(persons, lambda q: q["id"]), p["id"]) == i + 1)
+    credits = w.select("match_type", "kind", F.explode(once).alias("_p"))
+    columns = ["catches", "stumpings", "run_outs"]
+    per = credits.groupBy(F.col("_p.id").alias("person_id"), "match_type").agg(
+        F.min("_p.name").alias("player_name"),
+        *[F.count_if(F.col("kind").isin(*[k for k, v in FIELDING_CREDITS.items() if v == c])).alias(c)
+          for c in columns])
+    return per.withColumn("dismissals", F.col("catches") + F.col("stumpings") + F.col("run_outs"))
+
+
+def competition_net_run_rates(latest: DataFrame, innings: DataFrame) -> DataFrame:
+    """Run rates for and against per competition, season, match type and team.
+
+    Counts limited-overs matches that were won or tied and had two innings.  A
+    side that lost ten wickets is charged its full overs.
+    """
+    side = F.struct("team_name", "runs", "wickets", "legal_balls")
+    both = innings.where(F.col("innings_number") <= 2).groupBy(*MATCH).agg(
+        F.max(F.when(F.col("innings_number") == 1, side)).alias("_a"),
+        F.max(F.when(F.col("innings_number") == 2, side)).alias("_b"))
+    counted = latest.where(F.col("match_result").isin("Result Declared", "Tie") & F.col("overs").rlike("^[0-9]+$"))
+    m = counted.select(*MATCH, "event_name", "season", F.col("overs").cast("bigint").alias("_overs")).join(
+        both, MATCH).where(F.col("_a.team_name") != F.col("_b.team_name"))
+    keys = ["event_name", "season", "match_type", "team_name"]
+    sides = m.select("event_name", "season", "match_type", "_overs", F.explode(F.array(
+        F.struct(F.col("_a").alias("own"), F.col("_b").alias("other")),
+        F.struct(F.col("_b").alias("own"), F.col("_a").alias("other")))).alias("_s"))
+
+    def balls(s: str):
+        return F.when(F.col(f"_s.{s}.wickets") >= 10, 6 * F.col("_overs")).otherwise(F.col(f"_s.{s}.legal_balls"))
+
+    t = sides.withColumn("team_name", F.col("_s.own.team_name")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("_s.own.runs").alias("runs_for"), F.sum(balls("own")).alias("balls_for"),
+        F.sum("_s.other.runs").alias("runs_against"), F.sum(balls("other")).alias("balls_against"))
+    t = t.select("*", _ratio(6 * F.col("runs_for"), F.col("balls_for")).alias("run_rate_for"),
+                 _ratio(6 * F.col("runs_against"), F.col("balls_against")).alias("run_rate_against"))
+    return t.withColumn("net_run_rate", F.col("run_rate_for") - F.col("run_rate_against"))
+
+
 def team_results_by_season(latest: DataFrame) -> DataFrame:
     sides = latest.select("season", "match_type", "winner", "match_result", F.explode(F.array(
         F.struct(F.col("first_team").alias("team"), F.col("second_team").alias("other")),

@@ -3,7 +3,7 @@ and reconciliation of the venue names used by match documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketry.operators.latest import latest_per_key
@@ -66,6 +66,32 @@ def venue_reconciliation(clean: DataFrame, latest: DataFrame) -> DataFrame:
     return j.select("venue", "city", "matched_name_key", "matched_city_key", F.col("match_count").cast("bigint"))
 
 
+def match_venue_at_date(latest: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each match with the registry record of its venue that was in force on its day.
+
+    A record is in force from the day after its update until the next one, so a
+    later record never shows; without any earlier record the columns are NULL.
+    """
+    described = ["record_id", "capacity", "pitch", "flood_light", "curator"]
+    identity = venue_reconciliation(latest, registry_latest(registry)).select(
+        F.col("venue").alias("_venue"), F.col("city").alias("_city"), "matched_name_key", "matched_city_key")
+    keyed = registry.where(F.col("updated_ts").isNotNull()).select(
+        name_key(F.col("venue_name")).alias("matched_name_key"), name_key(F.col("city")).alias("matched_city_key"),
+        "updated_ts", *described)
+    key = ["matched_name_key", "matched_city_key"]
+    versions = latest_per_key(keyed, [*key, "updated_ts"], ["record_id"], described)
+    following = F.lead("updated_ts").over(Window.partitionBy(*key).orderBy("updated_ts"))
+    versions = versions.withColumn("_until", following)
+    m = latest.select("match_type", "match_type_number", "event_date", "venue", "city").join(
+        identity, (F.col("venue") == F.col("_venue")) & F.col("city").eqNullSafe(F.col("_city")), "left")
+    day = F.col("event_date").cast("timestamp")
+    in_force = (F.col("updated_ts") < day) & (F.col("_until").isNull() | (F.col("_until") >= day))
+    m, v = m.alias("m"), versions.alias("v")
+    same = [F.col(f"m.{k}") == F.col(f"v.{k}") for k in key]
+    return m.join(v, [*same, in_force], "left").select(
+        "match_type", "match_type_number", "event_date", "venue", "city", *described)
+
+
 def enrich_stored_venue_dim(spark, warehouse: str, registry: DataFrame) -> DataFrame:
     """Update the stored venue dimension in place from the latest registry records.
 
