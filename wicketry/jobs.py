@@ -17,8 +17,9 @@ from wicketry.plans import (analytics, clean, corrected, facts, incremental, pip
                             scorecards,
                             stats, venues)
 from wicketry.plans.context import MatchData
-from wicketry.session import scratch_path
+from wicketry.session import cut_lineage, scratch_path
 from wicketry.sources import landing, rawload
+from wicketry.sources.refresh_state import stored_tables
 from wicketry.streaming import landing_log, live_totals
 
 # Match used by the single-match spot checks when none is given.
@@ -215,6 +216,52 @@ def team_totals_corrected(spark: SparkSession, source_dir: str, match_type: str
     return reports.team_totals_corrected(_data(spark, source_dir).balls_corrected, match_type, number)
 
 
+def _stored(spark: SparkSession, source_dir: str, warehouse: str | None) -> dict[str, DataFrame]:
+    return stored_tables(spark, warehouse or spark.conf.get("spark.sql.warehouse.dir"), source_dir)
+
+
+def match_fact_lookup(spark: SparkSession, source_dir: str, number: int | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """One match's fact rows (default: the smallest number).
+
+    Read from the stored fact if a refresh of this landing area wrote it under
+    ``warehouse`` (default: the session's), else built anew.
+    """
+    fact = _stored(spark, source_dir, warehouse).get("match_fact")
+    if fact is None:
+        fact = match_fact(spark, source_dir)
+        fact = cut_lineage(fact) if number is None else fact
+    return reports.of_match(fact, "match_id", number)
+
+
+def match_delivery_lookup(spark: SparkSession, source_dir: str, number: int | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    """One match's clean delivery rows, stored or built anew as in ``match_fact_lookup``."""
+    deliveries = _stored(spark, source_dir, warehouse).get("delivery_clean_table")
+    if deliveries is None:
+        deliveries = delivery_clean(spark, source_dir)
+    return reports.of_match(deliveries, "match_type_number", number)
+
+
+def stored_match_trace(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rows of each match number in the clean and fact tables; shows lost and doubled matches.
+
+    Tables that a refresh of this landing area stored are read, the others built anew.
+    """
+    stored, d = _stored(spark, source_dir, warehouse), _data(spark, source_dir, materialize=True)
+
+    def table(name: str, build: str) -> DataFrame:
+        return stored[name] if name in stored else getattr(d, build)
+
+    return reports.match_trace({
+        "header_rows": (table("match_detail_clean", "clean"), "match_type_number"),
+        "player_rows": (table("player_clean_table", "players"), "match_type_number"),
+        "delivery_rows": (table("delivery_clean_table", "deliveries"), "match_type_number"),
+        "match_fact_rows": (table("match_fact", "match_fact"), "match_id"),
+        "delivery_fact_rows": (table("delivery_fact", "delivery_fact"), "match_id"),
+    })
+
+
 def distinct_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.distinct_matches(_data(spark, source_dir).deliveries)
 

@@ -17,6 +17,7 @@ from wicketry.operators import checks
 from wicketry.plans import clean, corrected, facts, quality, star
 from wicketry.session import apply_recommended_conf
 from wicketry.sources import landing, rawload
+from wicketry.sources.refresh_state import landed_fingerprint, record_refresh
 from wicketry.sources.tables import SPECS, TableSpec, ensure_zones, replace_table
 
 
@@ -27,9 +28,11 @@ def _spec_of(name: str, zone: str, df: DataFrame, comment: str) -> TableSpec:
 class Refresh:
     """One refresh run: writes tables and records (table, rows) as it goes."""
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str, source_dir: str, corrected_mode: bool):
         self.spark = spark
         self.warehouse = warehouse
+        self.corrected_mode = corrected_mode
+        self.landed = landed_fingerprint(spark, source_dir)
         self.written: list[tuple[str, int]] = []
         self.blocked: list[str] = []
 
@@ -72,13 +75,15 @@ class Refresh:
         return self.write(staged, spec)
 
     def report(self) -> DataFrame:
+        """Record what this run stored, so that no earlier run's table passes for it."""
+        record_refresh(self.spark, self.warehouse, [name for name, _ in self.written], self.corrected_mode, self.landed)
         return self.spark.createDataFrame(self.written, "table_name string, row_count bigint")
 
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected_mode: bool = False) -> DataFrame:
     apply_recommended_conf(spark)
     ensure_zones(spark, warehouse)
-    run = Refresh(spark, warehouse)
+    run = Refresh(spark, warehouse, source_dir, corrected_mode)
     files = landing.read_table(spark, source_dir, landing.MATCH_FILES)
     lines = landing.read_table(spark, source_dir, landing.MATCH_LINES)
 

@@ -66,3 +66,25 @@ def venues_in_city(venues: DataFrame, city: str) -> DataFrame:
 def multi_venue_cities(venues: DataFrame) -> DataFrame:
     return (venues.groupBy("city").agg(F.count(F.lit(1)).alias("venue_count"))
             .where(F.col("venue_count") > 1))
+
+
+def of_match(table: DataFrame, column: str, number: int | None) -> DataFrame:
+    """All rows of one match number, unchanged; without a number, of the smallest one there is."""
+    if number is None:
+        number = table.agg(F.min(column)).first()[0]
+    return table.where(F.col(column) == F.lit(number).cast("bigint"))
+
+
+def match_trace(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows per match number in each table, given as count column -> (table, number column).
+
+    Each table is counted on its own first, so only small rows are combined.
+    """
+    parts = [t.groupBy(F.col(number).alias("match_type_number")).agg(F.count(F.lit(1)).alias("n")).select(
+        "match_type_number", *[(F.col("n") if name == c else F.lit(0).cast("bigint")).alias(c) for c in tables])
+        for name, (t, number) in tables.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    counts = stacked.groupBy("match_type_number").agg(*[F.sum(c).alias(c) for c in tables])
+    return counts.withColumn("lost", (F.col("header_rows") > 0) & (F.col("match_fact_rows") == 0))
