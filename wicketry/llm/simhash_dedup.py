@@ -24,6 +24,8 @@ from wicketry.session import cut_lineage
 
 SEED = 42
 _HALF = 32
+# Fingerprints expanded at once; each gives 66 rows, so this bounds a task's memory.
+_VARIANT_ROWS = 2_000
 # Fingerprints held for one key before it is split further.
 KEY_LIMIT = 200_000
 
@@ -60,8 +62,8 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each half as it is (wildcard 32) and with each of its bits left out."""
     for batch in batches:
         fps = batch["fp"].to_numpy().astype(np.int64)
-        for start in range(0, len(fps), 20_000):
-            part = fps[start:start + 20_000]
+        for start in range(0, len(fps), _VARIANT_ROWS):
+            part = fps[start:start + _VARIANT_ROWS]
             bits = part.view(np.uint64)
             keys = []
             for half in (0, 1):
@@ -69,8 +71,7 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for wild in range(_HALF + 1):
                     rest = value if wild == _HALF else value & ~np.uint64(1 << wild)
                     keys.append(rest << np.uint64(7) | np.uint64(half << 6 | wild))
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "part": np.int64(0),
-                                "fp": np.tile(part, len(keys))})
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "fp": np.tile(part, len(keys))})
 
 
 def _near(fps: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -157,7 +158,8 @@ def near_links(distinct: DataFrame, max_bits: int = 3, key_limit: int = KEY_LIMI
         dealt = rows.repartition("key", "part").sortWithinPartitions("key", "part")
         return cut_lineage(dealt.mapInPandas(_link_sorted(max_bits, limit), "kind bigint, a bigint, b bigint"))
 
-    found = linked(distinct.select("fp").mapInPandas(_variants, "key bigint, part bigint, fp bigint"), key_limit)
+    variants = distinct.select("fp").mapInPandas(_variants, "key bigint, fp bigint")
+    found = linked(variants.select("key", F.lit(0).cast("bigint").alias("part"), "fp"), key_limit)
     links, hot = found.where("kind = 0"), found.where("kind = 1")
     if not hot.isEmpty():
         other = F.when(F.col("a").bitwiseAND(F.lit(64)) == 0, F.shiftrightunsigned("b", 32)).otherwise(F.col("b"))
