@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths
-from wicketry.plans import (analytics, clean, corrected, facts, incremental, pipeline, quality, reports,
-                            scorecards,
-                            stats, venues)
+from wicketry.plans import (analytics, clean, corrected, facts, incremental, names, pipeline, quality,
+                            reports, scorecards, stats, venues)
 from wicketry.plans.context import MatchData
 from wicketry.session import cut_lineage, scratch_path
 from wicketry.sources import landing, rawload
@@ -513,7 +512,19 @@ def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.player_name_resolution(stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID))
+    """Each team's listed names with the person they stand for, told by spelling and shared lists alone."""
+    listed = stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID)
+    persons = names.resolve_persons(listed.select(
+        F.col("team_name").alias("side"), F.struct(*clean.DOC_ID).alias("list_id"), "player_name"))
+    return persons.withColumnRenamed("side", "team_name")
+
+
+def player_name_resolution_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of spellings on one club's team sheets that name the same person."""
+    sheets = landing.read_table(spark, source_dir, landing.TEAM_SHEETS)
+    pairs = names.same_person_pairs(sheets.select(
+        F.col("club_id").alias("side"), F.col("sheet_id").alias("list_id"), "player_name"))
+    return pairs.withColumnRenamed("side", "club_id")
 
 
 # -- pipeline -----------------------------------------------------------------

@@ -1,10 +1,11 @@
 """The landing area: landed match files, JSON Lines exports and the venue feed.
 
-The landing area is given as a folder holding three Parquet tables:
+The landing area is given as a folder holding these Parquet tables:
 
 * ``match_files``   -- one row per landed file version (path, size, time, text);
 * ``match_lines``   -- one row per line of a JSON Lines export file;
-* ``venue_registry`` -- venue reference records.
+* ``venue_registry`` -- venue reference records;
+* ``team_sheets``   -- one row per player entry on a club's team sheet.
 
 A path may be landed several times; the current version of a path is its row
 with the latest ``last_modified``, and rows repeating a version count once.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 MATCH_FILES = "match_files"
 MATCH_LINES = "match_lines"
 VENUE_REGISTRY = "venue_registry"
+TEAM_SHEETS = "team_sheets"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
