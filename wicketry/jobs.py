@@ -507,10 +507,16 @@ def team_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize="latest")
+    d = _data(spark, source_dir)
     return analytics.match_winner_model(d.latest, scorecards.innings_totals(d.balls_corrected))
 
 
+def innings_total_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After each over of a limited-overs first innings: the total to expect."""
+    d = _data(spark, source_dir)
+    return analytics.innings_total_forecast(d.latest, scorecards.over_progression(d.balls_corrected))
+
+
 def player_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each team's listed names with the person they stand for, told by spelling and shared lists alone."""
     listed = stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID)

@@ -42,16 +42,23 @@ def _team(teams: DataFrame, name_col: str, id_col: str) -> DataFrame:
     return teams.select(F.col("team_name").alias(name_col), F.col("team_id").alias(id_col))
 
 
+def _dates(dates: DataFrame) -> DataFrame:
+    return dates.select(F.col("full_dt").alias("event_date"), "date_id")
+
+
 def match_keys(clean: DataFrame, dates: DataFrame, teams: DataFrame, types: DataFrame,
                venues: DataFrame) -> DataFrame:
-    """Each clean match with its date, team, type and venue ids; venue by name only."""
+    """Each clean match with its date, team, type and venue ids; venue by name only.
+
+    A calendar that repeats dates multiplies the matches, so it is joined last.
+    """
     m = clean.select("match_type_number", "event_date", "first_team", "second_team", "match_type", "venue")
     return (
-        m.join(dates.select(F.col("full_dt").alias("event_date"), "date_id"), "event_date")
-        .join(_team(teams, "first_team", "team_a_id"), "first_team")
+        m.join(_team(teams, "first_team", "team_a_id"), "first_team")
         .join(_team(teams, "second_team", "team_b_id"), "second_team")
         .join(types.select("match_type", "match_type_id"), "match_type")
         .join(venues.select(F.col("venue_name").alias("venue"), "venue_id"), "venue")
+        .join(_dates(dates), "event_date")
         .select("match_type_number", "date_id", "team_a_id", "team_b_id", "match_type_id", "venue_id")
     )
 
@@ -89,7 +96,6 @@ def match_fact(clean: DataFrame, deliveries: DataFrame, dates: DataFrame, teams:
     m = (
         clean.select("match_type_number", "event_date", "first_team", "second_team", "match_type",
                      "venue", "city", "toss_winner", "winner", "toss_decision", "match_result")
-        .join(dates.select(F.col("full_dt").alias("event_date"), "date_id"), "event_date")
         .join(_team(teams, "first_team", "team_a_id"), "first_team")
         .join(_team(teams, "second_team", "team_b_id"), "second_team")
         .join(types.select("match_type", "match_type_id"), "match_type")
@@ -125,7 +131,7 @@ def match_fact(clean: DataFrame, deliveries: DataFrame, dates: DataFrame, teams:
             F.coalesce(F.col(f"wk_{x}"), F.lit(0)).alias(f"p_wk_{x}"),
         ]
 
-    keys = ["match_type_number", "date_id", "team_a_id", "team_b_id", "match_type_id", "venue_id",
+    keys = ["match_type_number", "event_date", "team_a_id", "team_b_id", "match_type_id", "venue_id",
             "toss_winner_team_id", "toss_decision", "match_result", "winner_team_id"]
     partial = m.select(*keys, *side_values("a"), *side_values("b"))
     aggs = []
@@ -140,7 +146,8 @@ def match_fact(clean: DataFrame, deliveries: DataFrame, dates: DataFrame, teams:
             (F.sum(f"p_runs_{x}") + F.sum(f"p_xr_{x}")).alias(f"total_score_by_team_{x}"),
             F.sum(f"p_wk_{x}").alias(f"wicket_lost_by_team_{x}"),
         ]
-    grouped = partial.groupBy(*keys).agg(*aggs)
+    # A calendar that repeats dates repeats whole fact rows, so it comes after the aggregate.
+    grouped = partial.groupBy(*keys).agg(*aggs).join(_dates(dates), "event_date")
     return grouped.select(
         F.col("match_type_number").alias("match_id"), "date_id", F.lit(0).alias("referee_id"),
         "team_a_id", "team_b_id", "match_type_id", "venue_id",
