@@ -2,8 +2,8 @@
 ``(spark, source_dir)`` where ``source_dir`` is the landing folder holding the
 ``match_files``, ``match_lines`` and ``venue_registry`` Parquet tables.
 
-Every function returns a DataFrame (lazily planned; nothing runs until the
-caller acts on it).  Parameterised reports take their parameters as keyword
+Every function returns a DataFrame.  Most only plan it; those that read one
+intermediate result from several branches work that out at once.  Parameterised reports take their parameters as keyword
 arguments with defaults, so they can be called with the landing folder alone.
 """
 

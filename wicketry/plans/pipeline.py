@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wicketry.operators import checks
 from wicketry.plans import clean, corrected, facts, quality, star
-from wicketry.session import apply_recommended_conf
+from wicketry.session import apply_recommended_conf, staged_table
 from wicketry.sources import landing, rawload
 from wicketry.sources.refresh_state import landed_fingerprint, record_refresh
 from wicketry.sources.tables import SPECS, TableSpec, ensure_zones, replace_table
@@ -42,9 +42,16 @@ class Refresh:
         return stored
 
     def write_checked_not_null(self, candidates: DataFrame, spec: TableSpec, required: list[str]) -> DataFrame:
-        """Quarantine rows with a NULL required column, then write the rest."""
-        good, bad = checks.split_not_null(candidates, required)
-        quarantine = _spec_of(f"{spec.name}_quarantine", spec.zone, candidates,
+        """Quarantine rows with a NULL required column, then write the rest.
+
+        The candidates are worked out once and split from a staged copy.
+        """
+        good, bad = checks.split_not_null(staged_table(candidates, spec.name), required)
+        return self.write_split(good, bad, spec)
+
+    def write_split(self, good: DataFrame, bad: DataFrame, spec: TableSpec) -> DataFrame:
+        """Write ``good`` to the table and ``bad`` to its quarantine."""
+        quarantine = _spec_of(f"{spec.name}_quarantine", spec.zone, bad,
                               f"Rows held back from {spec.name}: a required column is NULL")
         replace_table(self.spark, bad, quarantine, self.warehouse)
         return self.write(good, spec)
@@ -88,9 +95,9 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str, corrected
     lines = landing.read_table(spark, source_dir, landing.MATCH_LINES)
 
     # Raw zone: parse once, store documents and rejects.
-    records = rawload.landed_records(files, lines)
-    raw = run.write_checked_not_null(rawload.accepted_documents(records), SPECS["match_raw_table"],
-                                     rawload.RAW_COLUMNS)
+    records = staged_table(rawload.landed_records(files, lines), "landed-records")
+    good, bad = checks.split_not_null(rawload.accepted_documents(records), rawload.RAW_COLUMNS)
+    raw = run.write_split(good, bad, SPECS["match_raw_table"])
     replace_table(spark, rawload.rejected_records(records), SPECS["match_raw_rejects"], warehouse)
 
     # Clean zone, from the stored raw table.

@@ -105,7 +105,8 @@ def line_records(lines: DataFrame) -> DataFrame:
     keys = line_file_stats(lines).select(
         F.col("file_path").alias("_kp"), F.col("file_hashkey").alias("stg_file_hashkey"))
     parsed = parse_lines(lines)
-    return parsed.join(keys, parsed.stg_file_name == keys._kp).select(
+    # Every file has a key; as a left join, Spark leaves it out where nobody reads the key.
+    return parsed.join(keys, parsed.stg_file_name == keys._kp, "left").select(
         "stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
         F.col("doc").isNotNull().alias("parsed"), "doc",
     )
