@@ -41,8 +41,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents' token pieces with their places in packed sequences."""
-    return pack_documents(docs)
+    """The documents' token pieces, ids included, with their places in packed sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

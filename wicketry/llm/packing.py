@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wicketry.llm.shared_windows import staged
 from wicketry.llm.tables import read_table
-from wicketry.session import cut_lineage
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -105,13 +105,13 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part),
-                                 np.frombuffer(part, np.uint32) if with_ids else None))
+                                 np.frombuffer(part, np.int32) if with_ids else None))
             frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             frame["doc_id"] = frame["doc_id"].astype("Int64")
             yield frame if with_ids else frame.drop(columns="ids")
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(cut, schema + ", ids array<bigint>" * with_ids)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(cut, schema + ", ids array<int>" * with_ids)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -194,7 +194,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     equal lengths are ranked within blocks of bounded size, then shifted by the
     sizes of the blocks before.
     """
-    pieces = cut_lineage(pieces)
+    pieces = staged(pieces, "pieces")
     blocks = 1 + pieces.count() // _BLOCK
     blocked = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
     sizes = blocked.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n"))
