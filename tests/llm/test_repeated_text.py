@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from wicketry.llm import shared_windows, suffix_dedup
 from wicketry.llm.fm_index import FMIndex
 from wicketry.llm.passage_dedup import remove_repeated_passages
 from wicketry.llm.suffix_dedup import remove_repeated_strings, suffix_array
@@ -54,6 +55,24 @@ def test_strings_that_occur_twice_go(documents, texts):
         assert got[i] == (len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g))
 
 
+@pytest.mark.parametrize("module, remove", [(suffix_dedup, lambda docs: remove_repeated_strings(docs, 80))])
+def test_crowded_lanes_are_dealt_out(documents, texts, monkeypatch, module, remove):
+    docs, most, decide = documents(texts), 3000, shared_windows.decide_windows
+    expected = sorted(remove(docs).collect())
+
+    def bounded(docs, kind, judge, *others, **options):
+        def judge_few(contents, *known):
+            if sum(map(len, contents)) > most:
+                raise ValueError("too much text in one task")
+            return judge(contents, *known)
+
+        return decide(docs, kind, judge_few, *others, **options)
+
+    monkeypatch.setattr(shared_windows, "_BYTES_A_SHARD", most)
+    monkeypatch.setattr(module, "decide_windows", bounded)
+    assert sorted(remove(docs).collect()) == expected
+
+
 def test_null_ids_and_empty_tables(documents):
     text = " ".join(f"w{i}" for i in range(200))
     rows = remove_repeated_passages(documents([(None, text), (1, text), (2, text)])).collect()
@@ -71,6 +90,12 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_of_large_numbers():
+    rng = random.Random(6)
+    text = [rng.choice([1, 2, 2_199_999, 2_200_000]) for _ in range(300)]
+    assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_backward_search_counts_patterns():
     rng = random.Random(4)
     text = [rng.randint(1, 5) for _ in range(400)] + [0]

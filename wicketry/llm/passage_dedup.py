@@ -10,6 +10,8 @@ document that holds them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +79,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WORDS) -> DataFrame:
     text.  Rows with a null ``doc_id`` stay whole and are not compared.
     """
     def judge(contents: list[bytes], copies: np.ndarray, least_doc: np.ndarray) -> list[bytes]:
-        found = least_documents(contents, least_doc, window)
-        return [(x[:1] if (x == x[0]).all() else x).astype("<i8").tobytes() + len(x).to_bytes(4, "little") for x in found]
+        return [verdict(least) for least in least_documents(contents, least_doc, window)]
+
+    def verdict(least: np.ndarray) -> bytes:
+        return (least[:1] if (least == least[0]).all() else least).astype("<i8").tobytes() + len(least).to_bytes(4, "little")
+
+    def windows(content: bytes) -> Iterator[bytes]:
+        words = content.split(b" ")
+        return (b" ".join(words[i:i + window]) for i in range(len(words) - window + 1))
 
     def finish(text: str | None, doc: int, stretches: list[tuple[int, bytes]]) -> tuple[str, int, int]:
         words = (text or "").encode("utf-8", "surrogatepass").split()
@@ -99,8 +107,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WORDS) -> DataFrame:
         return b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), int(gone.sum())
 
     gram = _gram_words(window)
-    kind = WindowKind(window, gram, _reader(gram), 0.35 / (window - gram + 2))
-    return decide_windows(docs, kind, judge, finish, "kept string, n_words bigint, n_removed bigint", across_documents=True)
+    kind = WindowKind(window, gram, _reader(gram), windows, 0.35 / (window - gram + 2))
+    return decide_windows(docs, kind, judge, verdict, finish, "kept string, n_words bigint, n_removed bigint",
+                          across_documents=True)
 
 
 def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:

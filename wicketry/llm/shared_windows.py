@@ -10,14 +10,16 @@ so a document has far fewer anchors than windows.
 2. Only stretches around such anchors are cut out.  Identical stretches are
    kept once for each block of documents, so large groups of copies stay small.
 3. The stretches are dealt into shards by anchor.  All occurrences of a window
-   lie in one shard, where an index decides about it.
+   lie in one shard, where an index decides about it.  Where too much text has
+   anchors of one lane, as around a very common passage, its windows are dealt
+   out one by one instead, by a digest of the whole window.
 4. The decisions go back to the documents.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,10 +44,12 @@ class WindowKind:
 
     ``read`` returns the hashes of all runs of ``gram`` units and a function
     that gives the bytes of the units from one position to another.
+    ``windows`` gives the bytes of each window of a stretch.
     """
     window: int
     gram: int
     read: Callable[[str | None], tuple[np.ndarray, Callable[[int, int], bytes]]]
+    windows: Callable[[bytes], Iterable[bytes]]
     anchors_a_byte: float
 
 
@@ -98,12 +102,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def decide_windows(docs: DataFrame, kind: WindowKind,
                    judge: Callable[[list[bytes], np.ndarray, np.ndarray], list[bytes]],
+                   verdict: Callable[[np.ndarray], bytes],
                    finish: Callable[[str | None, int, list[tuple[int, bytes]]], tuple], schema: str,
                    across_documents: bool) -> DataFrame:
     """Judge all windows of ``docs`` (``doc_id, text``) that may occur again.
 
     ``judge`` gets the distinct stretches of a shard, how many times each occurs
     and the least ``doc_id`` that holds it, and returns a verdict for each.
+    ``verdict`` gives the same for one stretch from what is known of each of its
+    windows: the least ``doc_id`` with ``across_documents``, else the number of copies.
     ``finish`` gets a text, its ``doc_id`` and its stretches as (first window,
     verdict), and returns the columns of ``schema``; it is called for every row.
     With ``across_documents``, repeats within one document alone do not count.
@@ -176,6 +183,43 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
         one["verdict"] = judge(one["content"].tolist(), one["copies"].to_numpy(), one["least_doc"].to_numpy())
         return one[["lane", "digest", "verdict"]]
 
+    def gathered(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct names, where each given one is among them, and their combined values."""
+        order = np.lexsort(names.T)
+        ordered = names[order]
+        new = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])
+        at = np.empty(len(names), np.int64)
+        at[order] = np.cumsum(new) - 1
+        starts = np.flatnonzero(new)
+        return ordered[starts], at, (np.minimum if across_documents else np.add).reduceat(values[order], starts)
+
+    def named(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digests of all windows, their values as far as ``rows`` tell, and the number in each stretch."""
+        digests = [b"".join(map(xxhash.xxh3_128_digest, kind.windows(content))) for content in rows["content"]]
+        sizes = np.fromiter(map(len, digests), np.int64, len(digests)) // 16
+        value = rows["least_doc" if across_documents else "copies"].to_numpy(np.int64)
+        return _unpack(digests, "<u8").reshape(-1, 2), np.repeat(value, sizes), sizes
+
+    def spread(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        names, _, values = gathered(*named(rows)[:2])
+        return _pack_by((names[:, 0] % np.uint64(parts)).astype(np.int64), parts, names=names, values=values,
+                        parts=np.full(len(names), key[0], np.int64))
+
+    def elsewhere(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        names, values, owners = _unpack(rows["names"], "<u8").reshape(-1, 2), _unpack(rows["values"], "<i8"), _unpack(rows["parts"], "<i8")
+        _, at, total = gathered(names, values)
+        more = total[at] != values
+        others = total[at] if across_documents else total[at] - values
+        return _pack_by(owners[more], parts, names=names[more], values=others[more])
+
+    def summed(key: tuple[int], rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        names, values, sizes = named(rows)
+        _, at, total = gathered(np.concatenate([names, _unpack(others["names"], "<u8").reshape(-1, 2)]),
+                                np.concatenate([values, _unpack(others["values"], "<i8")]))
+        ends = np.cumsum(sizes)
+        found = total[at[:len(names)]]
+        return rows[["lane", "digest"]].assign(verdict=[verdict(found[b - n:b]) for b, n in zip(ends.tolist(), sizes.tolist())])
+
     def finished(key: tuple[int], texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         of: dict[int, list[tuple[int, bytes]]] = {}
         for owners, firsts, verdict in zip(found["docs"], found["firsts"], found["verdict"]):
@@ -194,9 +238,26 @@ def decide_windows(docs: DataFrame, kind: WindowKind,
     stretches = staged(known.groupBy("block").cogroup(hits.groupBy("dealt")).applyInPandas(
         cut, "block int, lane bigint, digest bigint, content binary, copies bigint, least_doc bigint, "
              "docs binary, firsts binary"), "stretches")
-    shards = 1 + (stretches.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // _BYTES_A_SHARD
-    verdicts = (stretches.select(F.pmod("lane", F.lit(shards)).alias("shard"), "lane", "digest", "content", "copies", "least_doc")
+    sizes = staged(stretches.groupBy("lane").agg(F.sum(F.octet_length("content")).alias("size")), "lanes")
+    is_crowded = F.col("size") > _BYTES_A_SHARD
+    calm_size, crowded_size = sizes.agg(F.sum(F.when(~is_crowded, F.col("size"))), F.sum(F.when(is_crowded, F.col("size")))).first()
+    shards = 1 + (calm_size or 0) // _BYTES_A_SHARD
+    calm = stretches
+    if crowded_size:
+        # At most one lane for each shard's worth of text.
+        crowded = F.broadcast(sizes.where(is_crowded).select("lane"))
+        calm = stretches.join(crowded, "lane", "left_anti")
+    verdicts = (calm.select(F.pmod("lane", F.lit(shards)).alias("shard"), "lane", "digest", "content", "copies", "least_doc")
                 .groupBy("shard").applyInPandas(judged, "lane bigint, digest bigint, verdict binary"))
+    if crowded_size:
+        parts = 1 + crowded_size // _BYTES_A_SHARD
+        single = staged(stretches.join(crowded, "lane", "left_semi").groupBy("lane", "digest").agg(
+            F.first("content").alias("content"), F.sum("copies").alias("copies"), F.min("least_doc").alias("least_doc"))
+            .withColumn("part", F.pmod("digest", F.lit(parts))), "crowded").groupBy("part")
+        others = (single.applyInPandas(spread, "dealt bigint, names binary, values binary, parts binary")
+                  .groupBy("dealt").applyInPandas(elsewhere, "dealt bigint, names binary, values binary"))
+        verdicts = verdicts.union(single.cogroup(others.groupBy("dealt")).applyInPandas(
+            summed, "lane bigint, digest bigint, verdict binary"))
     decided = (stretches.select("block", "lane", "digest", "docs", "firsts").join(verdicts, ["lane", "digest"])
                .where(F.octet_length("verdict") > 0).select("block", "docs", "firsts", "verdict"))
     done = by_block.groupBy("block").cogroup(decided.groupBy("block")).applyInPandas(

@@ -31,7 +31,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
     width = int(padded.max()) + 1
-    triples = (padded[sample] * width + padded[sample + 1]) * width + padded[np.minimum(sample + 2, n + 2)]
+    pairs = padded[:-1] * width + padded[1:]
+    if width * width * max(width, n + 3) >= 1 << 63:
+        # Ranks keep the order and leave room for the third part of a key.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sample] * width + padded[np.minimum(sample + 2, n + 2)]
     order = np.argsort(triples, kind="stable")
     ordered = triples[order]
     names = np.empty(len(sample), np.int64)
@@ -45,7 +49,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     rest = np.arange(0, n, 3)
     by_one = lambda at: padded[at] * (n + 2) + rank[at + 1]
-    by_two = lambda at: (padded[at] * width + padded[at + 1]) * (n + 2) + rank[at + 2]
+    by_two = lambda at: pairs[at] * (n + 2) + rank[at + 2]
     rest = rest[np.argsort(by_one(rest), kind="stable")]
     before = (np.searchsorted(by_one(sampled[sampled % 3 == 1]), by_one(rest))
               + np.searchsorted(by_two(sampled[sampled % 3 == 2]), by_two(rest)))
@@ -122,6 +126,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         # A stretch that occurs as a whole twice is its own neighbour.
         return [b"" if n == 1 and not w.any() else np.packbits(w | (n > 1)).tobytes() for w, n in zip(found, copies)]
 
+    def verdict(copies: np.ndarray) -> bytes:
+        return np.packbits(copies > 1).tobytes() if (copies > 1).any() else b""
+
     def finish(text: str | None, doc: int, stretches: list[tuple[int, bytes]]) -> tuple[bytes, int, int, int]:
         raw = (text or "").encode("utf-8", "surrogatepass")
         if not stretches:
@@ -139,8 +146,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
         return np.frombuffer(raw, np.uint8)[~gone].tobytes(), len(raw), int(gone.sum()), spans
 
-    kind = WindowKind(length, _GRAM, _read, 2 / (length - _GRAM))
-    return decide_windows(docs, kind, judge, finish, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint",
+    kind = WindowKind(length, _GRAM, _read, lambda content: (content[i:i + length] for i in range(len(content) - length + 1)),
+                      2 / (length - _GRAM))
+    return decide_windows(docs, kind, judge, verdict, finish, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint",
                           across_documents=False)
 
 
