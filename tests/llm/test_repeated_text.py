@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wicketry.llm import shared_windows, suffix_dedup
+from wicketry.llm import passage_dedup, shared_windows, suffix_dedup
 from wicketry.llm.fm_index import FMIndex
 from wicketry.llm.passage_dedup import remove_repeated_passages
 from wicketry.llm.suffix_dedup import remove_repeated_strings, suffix_array
@@ -55,7 +55,8 @@ def test_strings_that_occur_twice_go(documents, texts):
         assert got[i] == (len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g))
 
 
-@pytest.mark.parametrize("module, remove", [(suffix_dedup, lambda docs: remove_repeated_strings(docs, 80))])
+@pytest.mark.parametrize("module, remove", [
+    (passage_dedup, remove_repeated_passages), (suffix_dedup, lambda docs: remove_repeated_strings(docs, 80))])
 def test_crowded_lanes_are_dealt_out(documents, texts, monkeypatch, module, remove):
     docs, most, decide = documents(texts), 3000, shared_windows.decide_windows
     expected = sorted(remove(docs).collect())
