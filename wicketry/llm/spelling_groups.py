@@ -29,8 +29,8 @@ MIN_LETTERS = 7
 MIN_COUNT = 2
 # A form must be this many times as frequent as its variant.
 FORM_RATIO = 10
-# Words of a block before it is cut further.  At the last cut a block's words
-# differ in one given letter, so it holds fewer than 200.
+# Words of a block before it is cut further.  In the finest blocks words differ in
+# one or two given letters only, which bounds them by themselves.
 BLOCK_WORDS = 1_000
 _PRODUCT_ROWS = 256
 _COUNTED_WORDS = 200_000
@@ -167,10 +167,12 @@ def _link(parts: int, limit: int):
                     continue
             held = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             size = held.groupby("group")["group"].transform("size").to_numpy()
-            if (size > limit).any():
-                yield too_many(held[size > limit])
-                spilled = size[-1] > limit
-                held = held[size <= limit]
+            width = (held["part"] + 1) * held["length"] // parts - held["part"] * held["length"] // parts
+            crowded = (size > limit) & (width > 1).to_numpy()
+            if crowded.any():
+                yield too_many(held[crowded])
+                spilled = bool(crowded[-1])
+                held = held[~crowded]
             if spilled:
                 rest = None
                 yield from done(held)
