@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths
-from wicketry.plans import (analytics, clean, corrected, facts, incremental, names, pipeline, quality,
+from wicketry.plans import (analytics, clean, corrected, facts, incremental, ledger, names, pipeline, quality,
                             reports, scorecards, stats, venues)
 from wicketry.plans.context import MatchData
 from wicketry.session import cut_lineage, scratch_path
@@ -596,3 +596,14 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str, state_dir: st
                                                     incremental.landing_cuts(d.files, d.lines, batches)):
         incremental.apply_dimension_batch(spark, state, files, lines)
     return incremental.dimension_members(spark, state)
+
+
+def match_fact_deltas(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                      batches: int = 3) -> DataFrame:
+    """Ledger of what each landing changed in every side's scorecard, kept over ``batches`` batches."""
+    d = _data(spark, source_dir)
+    state = state_dir or scratch_path(spark, "scorecard-ledger")
+    for files, lines in incremental.landing_batches(d.files, d.lines,
+                                                    incremental.landing_cuts(d.files, d.lines, batches)):
+        ledger.apply_ledger_batch(spark, state, files, lines)
+    return ledger.stored_ledger(spark, state)
