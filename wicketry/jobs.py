@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketry.operators import jsonpaths
+from wicketry.operators import jsonpaths, uniques
 from wicketry.plans import (analytics, clean, corrected, facts, incremental, ledger, names, pipeline, quality,
-                            reports, scorecards, stats, venues)
+                            ratings, reports, resources, revisions, scorecards, selections, stats, venues)
 from wicketry.plans.context import MatchData
-from wicketry.session import cut_lineage, scratch_path
+from wicketry.session import cut_lineage, scratch_path, staged_table
 from wicketry.sources import landing, rawload
 from wicketry.sources.refresh_state import stored_tables
-from wicketry.streaming import landing_log, live_totals
+from wicketry.streaming import landing_log, live_totals, milestones
 
 # Match used by the single-match spot checks when none is given.
 DEFAULT_MATCH_NUMBER = 3000
@@ -445,6 +445,32 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_arrivals(_data(spark, source_dir).raw)
 
 
+def minimal_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of the two match header tables."""
+    d = _data(spark, source_dir)
+    tables = {"match_detail_clean": d.clean, "match_detail_latest": d.latest.select(*corrected.LATEST_COLUMNS)}
+    found = [(name, ",".join(key), len(key)) for name, df in tables.items()
+             for key in uniques.minimal_keys(staged_table(df, name))]
+    return spark.createDataFrame(found, "table_name string, key_columns string, column_count bigint")
+
+
+def undeclared_references(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Text and date columns of the refreshed tables whose values all occur in another column.
+
+    Tables that a refresh of this landing area stored are read; otherwise those that it would write.
+    """
+    tables = _stored(spark, source_dir, warehouse)
+    if not tables:
+        d = _data(spark, source_dir, materialize=True)
+        tables = {name: staged_table(df, name) for name, df in _compat_tables(d).items()} | {"match_raw_table": d.raw}
+        refused = {r.table_name for r in quality.bounds_violations(
+            *[tables[t] for t in ("date_dim", "match_fact", "delivery_fact")]).collect()}
+        # Without a calendar no facts are built.
+        refused |= {"match_fact", "delivery_fact"} if "date_dim" in refused else set()
+        tables = {name: df for name, df in tables.items() if name not in refused}
+    return uniques.included_columns(tables, skip=("player_out_fielders",))
+
+
 # -- venue reference feed -----------------------------------------------------
 
 def venue_registry_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -474,6 +500,12 @@ def match_venue_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return venues.match_venue_at_date(d.latest, d.venues)
 
 
+def venue_dim_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return each venue's periods of unchanged registry details."""
+    target = warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return venues.store_venue_history(spark, target, _data(spark, source_dir).venues)
+
+
 # -- document structure -------------------------------------------------------
 
 def json_leaf_paths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -491,6 +523,12 @@ def json_path_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"))
 
 
+def document_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest parts in which each further document of a match differs from the one before."""
+    d = _data(spark, source_dir)
+    return revisions.document_revision_changes(d.files, d.lines)
+
+
 # -- estimates, ratings and models --------------------------------------------
 
 def approx_distinct_players_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,6 +555,27 @@ def innings_total_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.innings_total_forecast(d.latest, scorecards.over_progression(d.balls_corrected))
 
 
+def innings_resource_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs to expect in a limited-overs innings for the overs and wickets left."""
+    d = _data(spark, source_dir, materialize="latest")
+    return resources.innings_resource_table(d.latest, scorecards.over_progression(d.balls_corrected))
+
+
+def player_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batters and bowlers by runs per 100 balls, allowing for the opponents they faced."""
+    return ratings.player_strength(_data(spark, source_dir).balls_with_people)
+
+
+def balanced_delivery_sample(spark: SparkSession, source_dir: str, per_group: int = 500, seed: int = 1) -> DataFrame:
+    """Equally many balls of every outcome, with weights."""
+    return selections.balanced_delivery_sample(_data(spark, source_dir).balls_corrected, per_group, seed)
+
+
+def best_innings_skyline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The innings that no other beats on runs, strike rate and boundaries together."""
+    return selections.best_innings_skyline(batting_scorecard(spark, source_dir))
+
+
 def player_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each team's listed names with the person they stand for, told by spelling and shared lists alone."""
     listed = stats.rosters(_data(spark, source_dir).raw, clean.DOC_ID)
@@ -574,6 +633,13 @@ def live_team_totals(spark: SparkSession, source_dir: str, state_dir: str | None
     return live_totals.live_totals_table(spark, table)
 
 
+def batting_milestones_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream landed documents; each fifty, hundred and further multiple of 50 once."""
+    state = state_dir or scratch_path(spark, "milestones")
+    milestones.announce_milestones(spark, source_dir, state)
+    return milestones.announced_milestones(spark, state)
+
+
 # -- batch-by-batch maintenance -----------------------------------------------
 
 def match_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None,

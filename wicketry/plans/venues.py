@@ -3,15 +3,18 @@ and reconciliation of the venue names used by match documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wicketry.operators.latest import latest_per_key
+from wicketry.sources.tables import SPECS, TableSpec, ensure_zones, replace_table, table_location
 
 REGISTRY_COLUMNS = ["record_id", "venue_name", "city", "state", "country", "capacity", "pitch",
                     "flood_light", "established_dt", "playing_area", "other_sports", "curator",
                     "latitude", "longitude", "updated_ts"]
 
+DETAILS = REGISTRY_COLUMNS[3:-1]
+
 
 def name_key(c: Column) -> Column:
     """Trimmed, inner white space collapsed to one space, lower case; NULL as ''."""
@@ -37,17 +40,46 @@ def venue_enrichment(venue_dim: DataFrame, latest: DataFrame) -> DataFrame:
                              "state", "country", "capacity", "pitch", "flood_light", "established_dt",
                              "playing_area", "other_sports", "curator", "latitude", "longitude"),
                ["name_key", "city_key"], "left")
+    details = _clean_details()
+    return j.select("venue_id", "venue_name", "city", "source_record_id", *[
+        details[c].alias({"playing_area": "playing_are", "latitude": "lattitude"}.get(c, c)) for c in DETAILS])
+
+
+def _clean_details() -> dict[str, Column]:
+    """A registry record's details, with placeholders and impossible values as NULL."""
     # A coordinate out of range voids both; a missing one voids nothing.
     in_range = (F.coalesce(F.col("latitude").between(-90, 90), F.lit(True))
                 & F.coalesce(F.col("longitude").between(-180, 180), F.lit(True)))
-    return j.select(
-        "venue_id", "venue_name", "city", "source_record_id", "state", "country",
-        F.when(F.col("capacity") != 0, F.col("capacity")).alias("capacity"),
-        F.lower(F.trim("pitch")).alias("pitch"), "flood_light", "established_dt",
-        F.col("playing_area").alias("playing_are"), "other_sports", "curator",
-        F.when(in_range, F.col("latitude")).alias("lattitude"),
-        F.when(in_range, F.col("longitude")).alias("longitude"),
-    )
+    return {c: F.col(c) for c in DETAILS} | {
+        "capacity": F.when(F.col("capacity") != 0, F.col("capacity")), "pitch": F.lower(F.trim("pitch")),
+        "latitude": F.when(in_range, F.col("latitude")), "longitude": F.when(in_range, F.col("longitude"))}
+
+
+def venue_history(registry: DataFrame) -> DataFrame:
+    """One row per venue and period in which its details stayed the same.
+
+    A period lasts until the first later record with other details.  Records count by
+    their own time, not by when they arrived, so a late one takes its place.
+    """
+    identity = ["name_key", "city_key"]
+    records = latest_per_key(registry.select(name_key(F.col("venue_name")).alias("name_key"), name_key(F.col("city")).alias("city_key"),
+                                             "updated_ts", "record_id", F.struct(*[v.alias(c) for c, v in _clean_details().items()]).alias("details")),
+                             [*identity, "updated_ts"], ["record_id"], ["details"])
+    order = Window.partitionBy(*identity).orderBy("updated_ts")
+    first = F.row_number().over(order) == 1
+    changes = records.withColumn("_new", first | ~F.col("details").eqNullSafe(F.lag("details").over(order))).where("_new")
+    until = F.lead("updated_ts").over(order)
+    return changes.select(*identity, F.col("updated_ts").alias("valid_from"), until.alias("valid_to"),
+                          until.isNull().alias("is_current"), "details.*")
+
+
+def store_venue_history(spark: SparkSession, warehouse: str, registry: DataFrame) -> DataFrame:
+    """Replace the stored history by that of ``registry``, so a rerun adds no period."""
+    history = venue_history(registry)
+    ensure_zones(spark, warehouse)
+    columns = [(f.name, f.dataType.simpleString()) for f in history.schema.fields]
+    return replace_table(spark, history, TableSpec(
+        "venue_dim_history", "consumption", columns, "Periods in which a venue's registry details stayed the same"), warehouse)
 
 
 def venue_reconciliation(clean: DataFrame, latest: DataFrame) -> DataFrame:
@@ -100,8 +132,6 @@ def enrich_stored_venue_dim(spark, warehouse: str, registry: DataFrame) -> DataF
     same table as one run on the latest registry.  The new rows are
     materialised before the folder is replaced.
     """
-    from wicketry.sources.tables import SPECS, TableSpec, replace_table, table_location
-
     base = SPECS["venue_dim"]
     stored = spark.read.parquet(table_location(warehouse, base)).select("venue_id", "venue_name", "city")
     enriched = venue_enrichment(stored, registry_latest(registry)).checkpoint(eager=True)
