@@ -145,7 +145,7 @@ def team_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir, materialize=True).player_dim
+    return _data(spark, source_dir, materialize="headers").player_dim
 
 
 def venue_dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def referee_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- facts --------------------------------------------------------------------
 
 def match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir, materialize=True)
+    d = _data(spark, source_dir, materialize="headers")
     return facts.match_keys(d.clean, d.date_dim, d.team_dim, d.match_type_dim, d.venue_dim)
 
 
@@ -430,7 +430,7 @@ def roster_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.player_identity_conflicts(_data(spark, source_dir, materialize=True).raw)
+    return quality.player_identity_conflicts(_data(spark, source_dir, materialize="headers").raw)
 
 
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

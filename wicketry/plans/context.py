@@ -4,9 +4,9 @@
 for one landing folder.  Nothing runs until a job acts on a result.  With
 ``materialize=True`` the raw table is checkpointed once into the shared
 checkpoint folder, so jobs that read it from several branches parse each
-landed document only once; with ``materialize="latest"`` only the latest
-document per match is checkpointed, for jobs that read just those from
-several branches.
+landed document only once.  With ``materialize="headers"`` innings are left out,
+for jobs that don't need them; with ``materialize="latest"`` only the latest document per match is kept,
+for jobs that read just those from several branches.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketry.session import apply_recommended_conf, cut_lineage
+from wicketry.session import apply_recommended_conf, cut_lineage, staged_table
 from wicketry.sources import landing, rawload
 
 
@@ -27,9 +27,11 @@ class MatchData:
         self.materialize = materialize
 
     def _settle(self, dim: DataFrame) -> DataFrame:
-        """Checkpoint a small dimension in materialising jobs, so every join
-        of it in one plan reads the same numbered rows and none recomputes it."""
-        return cut_lineage(dim) if self.materialize else dim
+        """Stage a dimension in materialising jobs, so every join of it in one
+        plan reads the same numbered rows and none recomputes it.  The size of the
+        stored table is known, so facts are joined to a small one by broadcast and
+        aren't shuffled once per role."""
+        return staged_table(dim, "dimension") if self.materialize else dim
 
     # -- landing ---------------------------------------------------------
     @cached_property
@@ -52,6 +54,8 @@ class MatchData:
     @cached_property
     def raw(self) -> DataFrame:
         raw = rawload.accepted_documents(self.records)
+        if self.materialize == "headers":
+            return staged_table(raw.drop("innings"), "raw-headers")
         return cut_lineage(raw) if self.materialize is True else raw
 
     @cached_property

@@ -57,11 +57,15 @@ class Refresh:
         return self.write(good, spec)
 
     def write_checked_bounds(self, df: DataFrame, spec: TableSpec, violations) -> DataFrame | None:
-        """Write unless a value exceeds its declared size; return None when refused."""
-        if violations(df).limit(1).count() > 0:
+        """Write unless a value exceeds its declared size; return None when refused.
+
+        The rows are worked out once and both checked and written from a staged copy.
+        """
+        staged = staged_table(df, spec.name)
+        if violations(staged).limit(1).count() > 0:
             self.blocked.append(spec.name)
             return None
-        return self.write(df, spec)
+        return self.write(staged, spec)
 
     def write_checked_keys(self, df: DataFrame, spec: TableSpec, key: str, required: list[str],
                            parents: list[tuple[str, DataFrame, str]] = ()) -> DataFrame | None:

@@ -58,6 +58,10 @@ def match_type_dim(clean: DataFrame) -> DataFrame:
     return number_rows(types, ["match_type"], "match_type_id").select("match_type_id", "match_type")
 
 
+# Calendar rows that one row expands to.
+IDS_A_BLOCK = 100_000
+
+
 def _calendar(dates: DataFrame) -> DataFrame:
     numbered = number_rows(dates, ["full_dt"], "date_id")
     return numbered.select("date_id", *calendar_columns(F.col("full_dt")))
@@ -69,15 +73,18 @@ def date_dim(clean: DataFrame) -> DataFrame:
     Rows are counted per date first (a map-side combine, so a date shared by
     a large share of matches is reduced before the shuffle).  The distinct
     dates are bounded by the days the data spans, so their running totals
-    come from one small ordered window; each date then expands to its block
-    of consecutive ids.
+    come from one small ordered window.  Each date's consecutive ids are dealt
+    out in blocks, so even a date that most matches share expands in many tasks.
     """
     per_day = clean.where(F.col("event_date").isNotNull()).groupBy(
         F.col("event_date").alias("full_dt")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("full_dt").rowsBetween(Window.unboundedPreceding, -1)
     blocks = per_day.withColumn("_first", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint"))
-    rows = blocks.select("full_dt", F.explode(F.sequence(
-        F.col("_first"), F.col("_first") + F.col("_n").cast("bigint") - 1)).alias("date_id"))
+    last = F.col("_first") + F.col("_n").cast("bigint") - 1
+    dealt = blocks.select("full_dt", last.alias("_last"), F.explode(F.sequence(
+        F.col("_first"), last, F.lit(IDS_A_BLOCK))).alias("_start")).repartition("_start")
+    rows = dealt.select("full_dt", F.explode(F.sequence(
+        F.col("_start"), F.least(F.col("_start") + IDS_A_BLOCK - 1, F.col("_last")))).alias("date_id"))
     return rows.select("date_id", *calendar_columns(F.col("full_dt")))
 
 
