@@ -38,3 +38,12 @@ def test_declared_language_and_site_decide_where_the_text_cannot(spark):
     pages = spark.createDataFrame(german + english + silent, "page_id bigint, url string, html string")
     found = {r["page_id"]: r["lang"] for r in identify_languages(pages, languages, model).collect()}
     assert found[100] == found[101] == "de" and found[50] == "en"
+
+
+def test_a_language_of_one_document_in_ten_thousand_is_known(spark):
+    common = spark.range(20_000).select(F.concat(F.lit("the house is there "), F.col("id").cast("string")).alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([("talo on tuolla", "fi"), ("vene on järvellä", "fi")], "text string, lang string")
+    languages, model = train(common.union(rare), max_documents=100)
+    assert languages == ["en", "fi"]
+    pages = spark.createDataFrame([(1, None, "<p>talo on järvellä, vene on tuolla")], "page_id bigint, url string, html string")
+    assert identify_languages(pages, languages, model).first()["text_lang"] == "fi"

@@ -23,6 +23,7 @@ from wicketry.llm.tables import read_table
 from wicketry.session import cut_lineage
 
 TRAINING_DOCUMENTS = 5_000
+LEAST_A_LANGUAGE = 50
 _BUCKETS = 1 << 14
 # Letters of a text are not independent: its evidence counts as that of so many.
 _EFFECTIVE_TRIGRAMS = 40.0
@@ -47,12 +48,17 @@ def _trigrams(text: str) -> np.ndarray:
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log frequencies of letter triples, from rows ``text, lang``.
 
-    At most about ``max_documents`` rows are used, drawn by a hash of the text;
-    each partition sums its counts, so only tables of fixed size are gathered.
+    Labels are counted over all rows first.  Every language then gives about as many
+    rows, drawn by a hash of the text, and a rare one all that it has: together
+    about ``max_documents``, or ``LEAST_A_LANGUAGE`` each if that is more.  Each
+    partition sums its counts, so only tables of a row per language are gathered.
     """
     known = labelled.where("lang is not null and text is not null")
-    share = min(1.0, max_documents / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    wanted = max(LEAST_A_LANGUAGE, max_documents // max(len(sizes), 1))
+    shares = known.sparkSession.createDataFrame([(lang, min(1.0, wanted / n)) for lang, n in sizes.items()], "lang string, share double")
+    # One row per language.
+    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
