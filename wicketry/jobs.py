@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wicketry.operators import jsonpaths, uniques
 from wicketry.plans import (analytics, clean, corrected, facts, incremental, ledger, names, pipeline, quality,
-                            ratings, reports, resources, revisions, scorecards, selections, stats, venues)
+                            ratings, reports, resources, revisions, scorecards, selections, standings, stats,
+                            venues)
 from wicketry.plans.context import MatchData
 from wicketry.session import cut_lineage, scratch_path, staged_table
 from wicketry.sources import landing, rawload
@@ -341,6 +342,22 @@ def competition_net_run_rates(spark: SparkSession, source_dir: str) -> DataFrame
     return stats.competition_net_run_rates(d.latest, scorecards.innings_totals(d.balls_corrected))
 
 
+def competition_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each competition's league table after every match day."""
+    d = _data(spark, source_dir, materialize="latest")
+    return standings.competition_standings(d.latest, standings.match_days(d.latest_info),
+                                           scorecards.innings_totals(d.balls_corrected))
+
+
+def player_form_before_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listed player's record before each match, as a forecast of it may know it."""
+    d = _data(spark, source_dir, materialize="latest")
+    return standings.player_form_before_match(
+        d.latest_info, stats.registry_people(d.latest_info),
+        scorecards.batting_scorecard(d.balls_corrected, d.wickets_detail),
+        scorecards.bowling_scorecard(d.balls_corrected))
+
+
 def team_results_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.team_results_by_season(_data(spark, source_dir).latest)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketry.functions.json import as_array, as_object, int_leaf, text_leaf, vget
@@ -165,13 +165,17 @@ def revision_history(raw: DataFrame) -> DataFrame:
         F.max("stg_modified_ts").alias("last_landed"))
 
 
-def late_arrivals(raw: DataFrame, days: int = 30) -> DataFrame:
-    """Documents landed more than ``days`` after the match's last day (UTC dates)."""
+def last_match_date() -> Column:
+    """The greatest valid date in a document's ``info.dates``."""
     dates = F.transform(F.coalesce(as_array("info", "$.dates"), F.array().cast("array<variant>")),
                         lambda d: F.try_to_date(text_leaf(d, "$")))
-    last = F.array_max(F.filter(dates, lambda d: d.isNotNull()))
+    return F.array_max(F.filter(dates, lambda d: d.isNotNull()))
+
+
+def late_arrivals(raw: DataFrame, days: int = 30) -> DataFrame:
+    """Documents landed more than ``days`` after the match's last day (UTC dates)."""
     r = raw.select(*DOC, text_leaf("info", "$.match_type").alias("match_type"),
                    int_leaf("info", "$.match_type_number").alias("match_type_number"),
-                   last.alias("last_match_date"), "stg_modified_ts")
+                   last_match_date().alias("last_match_date"), "stg_modified_ts")
     r = r.withColumn("lag_days", F.datediff(F.to_date("stg_modified_ts"), "last_match_date").cast("bigint"))
     return r.where(F.col("last_match_date").isNotNull() & (F.col("lag_days") > days))

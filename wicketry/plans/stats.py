@@ -17,6 +17,7 @@ from wicketry.plans.corrected import NOT_BOWLER_WICKETS
 from wicketry.plans.reports import faces_ball
 
 MATCH = ["match_type", "match_type_number"]
+RUN_RATE_SUMS = ["runs_for", "balls_for", "runs_against", "balls_against"]
 
 
 def registry_people(latest_raw: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def player_career_fielding(balls: DataFrame) -> DataFrame:
     return per.withColumn("dismissals", F.col("catches") + F.col("stumpings") + F.col("run_outs"))
 
 
-def competition_net_run_rates(latest: DataFrame, innings: DataFrame) -> DataFrame:
-    """Run rates for and against per competition, season, match type and team.
+def limited_overs_sides(latest: DataFrame, innings: DataFrame) -> DataFrame:
+    """Runs and balls for and against of both sides of each match that counts for net run rates.
 
     Counts limited-overs matches that were won or tied and had two innings.  A
     side that lost ten wickets is charged its full overs.
@@ -134,21 +135,30 @@ def competition_net_run_rates(latest: DataFrame, innings: DataFrame) -> DataFram
     counted = latest.where(F.col("match_result").isin("Result Declared", "Tie") & F.col("overs").rlike("^[0-9]+$"))
     m = counted.select(*MATCH, "event_name", "season", F.col("overs").cast("bigint").alias("_overs")).join(
         both, MATCH).where(F.col("_a.team_name") != F.col("_b.team_name"))
-    keys = ["event_name", "season", "match_type", "team_name"]
-    sides = m.select("event_name", "season", "match_type", "_overs", F.explode(F.array(
+    sides = m.select(*MATCH, "event_name", "season", "_overs", F.explode(F.array(
         F.struct(F.col("_a").alias("own"), F.col("_b").alias("other")),
         F.struct(F.col("_b").alias("own"), F.col("_a").alias("other")))).alias("_s"))
 
     def balls(s: str):
         return F.when(F.col(f"_s.{s}.wickets") >= 10, 6 * F.col("_overs")).otherwise(F.col(f"_s.{s}.legal_balls"))
 
-    t = sides.withColumn("team_name", F.col("_s.own.team_name")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.sum("_s.own.runs").alias("runs_for"), F.sum(balls("own")).alias("balls_for"),
-        F.sum("_s.other.runs").alias("runs_against"), F.sum(balls("other")).alias("balls_against"))
-    t = t.select("*", _ratio(6 * F.col("runs_for"), F.col("balls_for")).alias("run_rate_for"),
-                 _ratio(6 * F.col("runs_against"), F.col("balls_against")).alias("run_rate_against"))
-    return t.withColumn("net_run_rate", F.col("run_rate_for") - F.col("run_rate_against"))
+    return sides.select(*MATCH, "event_name", "season", F.col("_s.own.team_name").alias("team_name"),
+                        F.col("_s.own.runs").alias("runs_for"), balls("own").alias("balls_for"),
+                        F.col("_s.other.runs").alias("runs_against"), balls("other").alias("balls_against"))
+
+
+def with_run_rates(totals: DataFrame) -> DataFrame:
+    """Add the rates for and against and their difference to summed runs and balls."""
+    rated = totals.select("*", _ratio(6 * F.col("runs_for"), F.col("balls_for")).alias("run_rate_for"),
+                          _ratio(6 * F.col("runs_against"), F.col("balls_against")).alias("run_rate_against"))
+    return rated.withColumn("net_run_rate", F.col("run_rate_for") - F.col("run_rate_against"))
+
+
+def competition_net_run_rates(latest: DataFrame, innings: DataFrame) -> DataFrame:
+    """Run rates for and against per competition, season, match type and team."""
+    return with_run_rates(limited_overs_sides(latest, innings).groupBy(
+        "event_name", "season", "match_type", "team_name").agg(
+        F.count(F.lit(1)).alias("matches"), *[F.sum(c).alias(c) for c in RUN_RATE_SUMS]))
 
 
 def team_results_by_season(latest: DataFrame) -> DataFrame:
