@@ -10,10 +10,14 @@ exact edit distance in words.
 Windows are laid only where they can match.  An item with at most ``k`` edits,
 cut into ``k + 1`` pieces, keeps one piece unchanged, so a document is first
 searched for the opening words of the pieces.
+
+In scripts written without spaces every character counts as a word.  Items too
+short for edits to mean anything are looked up verbatim.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +32,9 @@ _GRAM = 3
 BLOCK_CHARS = 4_000_000
 _WALKS, _SAMPLES, _POSITIONS = 4, 24, 3
 _WINDOWS = 20_000
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -36,14 +43,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _words(text: str | None) -> np.ndarray:
-    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    words = text.encode("utf-8", "surrogatepass").split()
     return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    n = len(words) - _GRAM + 1
+def _grams(words: np.ndarray, size: int = _GRAM) -> np.ndarray:
+    n = len(words) - size + 1
     gram = np.zeros(max(n, 0), np.uint64)
-    for i in range(_GRAM if n > 0 else 0):
+    for i in range(size if n > 0 else 0):
         gram = (gram ^ words[i:n + i]) * np.uint64(0x9E3779B97F4A7C15)
         gram ^= gram >> np.uint64(32)
     return gram
@@ -93,19 +103,28 @@ def edit_distance_within(item: np.ndarray, region: np.ndarray) -> tuple[int, int
 
 
 class _Searcher:
+    """Searches documents for ``items``; those under ``min_words`` words only verbatim."""
+
     def __init__(self, items: list[tuple[int, str]], tolerance: float, min_words: int):
         self.items, grams = [], []
+        short: dict[int, list[tuple[int, int]]] = {}  # number of words: hash of all words, place
         for item_id, text in items:
             words = _words(text)
             n = len(words)
+            if not n:
+                continue
+            place = len(self.items)
             if n < max(min_words, _GRAM):
+                self.items.append((item_id, words, 0, None))
+                short.setdefault(n, []).append((int(_grams(words, n)[0]), place))
                 continue
             edits = min(int(tolerance * n), n // _GRAM - 1)
-            place = len(self.items)
             self.items.append((item_id, words, edits, _signatures(words[None, :])[0]))
             of_item = _grams(words)
             grams += [(of_item[start], place, start) for start in
                       (n * piece // (edits + 1) for piece in range(edits + 1))]
+        self.short = {n: (np.array([h for h, _ in sorted(own)], np.uint64), [p for _, p in sorted(own)])
+                      for n, own in short.items()}
         self.grams = np.array([g[0] for g in grams], np.uint64)
         order = np.argsort(self.grams, kind="stable")
         self.grams = self.grams[order]
@@ -123,6 +142,15 @@ class _Searcher:
         rows = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.unique(np.stack([self.place[rows], np.repeat(at, count) - self.offset[rows]], axis=1), axis=0)
 
+    def verbatim(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Short items in the document: item place and where its first occurrence ends."""
+        for n, (hashes, places) in self.short.items():
+            grams, first = np.unique(_grams(words, n), return_index=True)
+            at = np.searchsorted(grams, hashes)
+            for i in np.flatnonzero(at < len(grams)):
+                if grams[at[i]] == hashes[i]:
+                    yield places[i], int(first[at[i]]) + n
+
     def search(self, documents: list[np.ndarray]) -> list[tuple[int, int, int, int]]:
         """Rows (document, item place, edits, last word) of verified matches."""
         wanted: dict[int, list[np.ndarray]] = {}
@@ -131,7 +159,7 @@ class _Searcher:
                 edits, n = self.items[place][2], len(self.items[place][1])
                 shifts = np.unique(np.clip(np.arange(start - edits, start + edits + 1), 0, max(len(words) - n, 0)))
                 wanted.setdefault(int(place), []).append(np.stack([np.full(len(shifts), doc), shifts], axis=1))
-        found = {}
+        found = {(doc, place): (0, end) for doc, words in enumerate(documents) for place, end in self.verbatim(words)}
         for place, pairs in wanted.items():
             item_id, item, edits, signature = self.items[place]
             windows = np.unique(np.concatenate(pairs), axis=0)
@@ -157,9 +185,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.
     """``doc_id, item_id, edits, item_words, end_word`` for each item found in a document.
 
     A document contains an item when some stretch of it differs in at most
-    ``tolerance`` times the item's words.  Items of fewer than ``min_words``
-    words say too little and are not searched; null texts contain nothing and
-    are found nowhere.  Repeated rows give repeated results.  The benchmark is
+    ``tolerance`` times the item's words, or, for items of fewer than
+    ``min_words`` words, equals it.  Case and white space don't count.  Null and
+    blank texts contain nothing and are found nowhere.  Repeated rows give
+    repeated results.  The benchmark is
     held by the tasks in blocks of bounded size, and each block is searched in all
     documents.
     """
@@ -189,9 +218,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.
     return found
 
 
-def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, columns unchanged."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, min_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, columns unchanged.
+
+    Items of fewer than ``min_words`` words, such as one-word answers, occur in
+    ordinary text and condemn no document.  Rows are told apart by a 64-bit
+    hash of ``doc_id`` and text, so a null or repeated ``doc_id`` does no harm.
+    """
+    row = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks(docs.select(row.alias("doc_id"), "text"), benchmark).where(F.col("item_words") >= min_words)
+    keyed = docs.select(row.alias("key"), F.struct(*docs.columns).alias("row"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def leak_report(spark: SparkSession, source_dir: str) -> DataFrame:
