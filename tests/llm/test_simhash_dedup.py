@@ -65,5 +65,13 @@ def test_one_document_of_each_group_stays(documents, odd_texts):
     assert rows[6] == rows[15] == 6 and rows[9] == rows[10] == 9
     kept = keep_first_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(rows.values())
+    left = [r["doc_id"] for r in kept.collect()]
+    assert sorted(left) == sorted(set(rows.values()))
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows_count_as_documents(documents):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("alpha", "beta", "gamma"))
+    docs = documents([(None, one), (None, one), (None, two), (7, two), (7, two), (8, three), (8, one[:50]), (8, three)])
+    left = sorted(((r["doc_id"], r["text"]) for r in keep_first_of_each_group(docs).collect()), key=str)
+    assert left == sorted([(None, one), (7, two), (8, three), (8, one[:50])], key=str)

@@ -50,12 +50,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` (signed 64-bit) of every row of ``docs``."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fp`` (signed 64-bit) of every row of ``docs``."""
     @F.pandas_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of(F.col("text")).alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), of(F.col("text")).alias("fp"))
 
 
 def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,6 +169,17 @@ def near_links(distinct: DataFrame, max_bits: int = 3, key_limit: int = KEY_LIMI
     return links.select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The fingerprints of ``docs`` with their ``component`` and its smallest ``doc_id``."""
+    prints = cut_lineage(fingerprints(docs, shingle_words))
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
+    groups = connected_components(near_links(distinct, max_bits))
+    member = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_doc", F.coalesce("component", "fp").alias("component"))
+    named = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    return prints.join(member.join(named, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``doc_id, fp, component_id`` per row of ``docs``; the smallest ``doc_id`` names the component.
 
@@ -176,21 +187,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     rows fall into one component.  A null ``doc_id`` gets a component too but
     never names one unless all of its documents are null.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
-    groups = connected_components(near_links(distinct, max_bits))
-    member = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_doc", F.coalesce("component", "fp").alias("component"))
-    named = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_print = member.join(named, "component").select("fp", "component_id")
-    return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fp", "component_id")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group, columns unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each group of near-duplicates, columns unchanged.
+
+    The smallest ``doc_id`` stays, one without an id only where the whole group
+    has none.  Of rows that repeat both id and text, one stays.
+    """
+    named = _grouped(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # The id is hashed so that a null one joins too.
+    kept = named.groupBy("component", F.xxhash64("doc_id").alias("id_key")).agg(F.min("text_key").alias("text_key"))
+    keyed = docs.select(F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"),
+                        F.struct(*docs.columns).alias("row"))
+    keys = ["id_key", "text_key"]
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
