@@ -22,3 +22,13 @@ def test_policies_and_ablation_read_only_the_bits(documents):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {1, None}
     assert keep_good_documents(documents([])).count() == 0
+
+
+def test_repeated_lines_weigh_by_their_words(documents):
+    docs = documents([(1, f"Notes\n{PROSE}\nNotes"), (2, f"a line of six words here\n{PROSE}" + "\na line of six words here" * 3)])
+    rows = {r["doc_id"]: r for r in ledger(docs).collect()}
+    assert (rows[1]["dup_line_words"], rows[2]["dup_line_words"]) == (1, 18)
+    failing = {r["rule"]: r["failing"] for r in ablation(ledger(docs), "web-2").collect()}
+    assert failing["repeated_line_text"] == 1
+    assert {r["doc_id"] for r in keep_good_documents(docs.withColumn("_quality", docs["text"])).collect()} == {1}
+    assert keep_good_documents(docs, "web-1").count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wicketry.llm.tables import read_table
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters", "n_lines", "dup_line_words")
 _SYMBOLS = tuple(bytes([c]) for c in b"#*$%&|<>")
 _SPACE = tuple(bytes([c]) for c in b" \t\n\x0b\x0c\r")
 _WINDOW = 5
@@ -41,11 +41,14 @@ RULES = (
     Rule("repeated_lines", lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"]),
     Rule("odd_word_length", lambda m: (m["word_chars"] < 2 * m["n_words"])
          | (m["word_chars"] > 15 * m["n_words"])),
+    Rule("repeated_line_text", lambda m: 10 * m["dup_line_words"] > 3 * m["n_words"]),
 )
 BASE = ("too_few_words", "repeated_phrases")
 POLICIES = {
     "base-1": BASE,
     "web-1": (*BASE, "symbol_noise", "stuttering", "repeated_lines", "odd_word_length"),
+    # Weighs repeated lines by their words: a short heading that recurs in a short text does no harm.
+    "web-2": (*BASE, "symbol_noise", "stuttering", "repeated_line_text", "odd_word_length"),
 }
 
 
@@ -77,8 +80,11 @@ def _measure_text(text: str | None) -> tuple[int, ...]:
             for i in range(_WINDOW):
                 covered[i:i + len(twice)] |= twice
             repeated = int(covered.sum())
+    distinct = set(lines)
+    repeated_lines = len(lines) - len(distinct)
+    dup_line_words = n - sum(len(line.split()) for line in distinct) if repeated_lines else 0
     return (n, len(text or "") - sum(map(raw.count, _SPACE)), sum(map(raw.count, _SYMBOLS)),
-            len(lines) - len(set(lines)), repeated, int((keys[1:] == keys[:-1]).sum()), len(lines))
+            repeated_lines, repeated, int((keys[1:] == keys[:-1]).sum()), len(lines), dup_line_words)
 
 
 @F.pandas_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
@@ -124,13 +130,13 @@ def ablation(ledger_rows: DataFrame, policy: str) -> DataFrame:
                  F.sum(F.when(F.col("bits") == F.col("r.bit"), F.col("count")).otherwise(0)).alias("only_this")))
 
 
-def keep_good_documents(docs: DataFrame, policy: str = "web-1") -> DataFrame:
+def keep_good_documents(docs: DataFrame, policy: str = "web-2") -> DataFrame:
     """The rows of ``docs`` that pass the policy, columns unchanged."""
-    judged = docs.withColumn("_quality", measure(F.col("text")))
-    return judged.where(passes(failed_bits(F.col("_quality")), policy)).drop("_quality")
+    judged = docs.select(F.struct(*docs.columns).alias("row"), measure(F.col("text")).alias("m"))
+    return judged.where(passes(failed_bits(F.col("m")), policy)).select("row.*")
 
 
-def quality_report(spark: SparkSession, source_dir: str, policy: str = "web-1") -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str, policy: str = "web-2") -> DataFrame:
     """Per document: the measurements, whether the base rules fail and the policy's verdict."""
     rows = ledger(read_table(spark, source_dir, "documents"))
     base_failed = ~passes(F.col("failed_rules"), "base-1")
