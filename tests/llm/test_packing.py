@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from wicketry.llm.packing import WordTokenizer, pack, pack_documents, plan_sequences
-from wicketry.llm.token_counts import TokenTree, apply_edit, count_after_edits
+from wicketry.llm.token_counts import TokenTree, apply_edit, count_after_edits, with_token_trees
 
 
 @pytest.fixture(scope="module")
@@ -94,12 +94,43 @@ def test_counts_before_and_after_edits(spark, tokenizer):
     docs = spark.createDataFrame([
         (1, "hello wide world", [(6, 11, "")]), (2, None, [(0, 5, "new words")]), (None, "left alone", None),
         (3, "text", [None, (0, None, "x"), (90, 99, " end")])], f"doc_id bigint, text string, edits {edit}")
-    rows = {r["doc_id"]: (r["n_tokens"], r["n_tokens_after"]) for r in count_after_edits(docs).collect()}
+    rows = {r["doc_id"]: (r["n_tokens"], r["n_tokens_after"]) for r in count_after_edits(with_token_trees(docs)).collect()}
     count = lambda text: len(tokenizer.encode(text)) // 4
     assert rows == {1: (count("hello wide world"), count("hello world")), 2: (0, count("new words")),
                     None: (count("left alone"),) * 2, 3: (count("text"), count("text end"))}
 
 
+def test_stored_trees_follow_later_edits(spark, tokenizer):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(["plain", "words", "Here,", "x1\n"], k=4000)) for i in range(4)}
+    stored = with_token_trees(spark.createDataFrame([(i, t, "own") for i, t in texts.items()], "doc_id long, text string, n_tokens string"))
+    new = spark.createDataFrame([(9, "not counted yet", None, None, None)], stored.schema)
+    stored, texts[9] = stored.union(new), "not counted yet"
+    for run in range(3):
+        changes = {i: (rng.randint(0, len(t)), rng.randint(0, 30), rng.choice(["", "a b", "new"])) for i, t in texts.items()}
+        edits = spark.createDataFrame([(i, [(a, a + n, new)]) for i, (a, n, new) in changes.items()],
+                                      "doc_id long, edits array<struct<start: int, end: int, replacement: string>>")
+        rows = count_after_edits(stored.join(edits, "doc_id", "left")).cache()
+        for row in rows.collect():
+            start, n, new = changes[row["doc_id"]]
+            before = texts[row["doc_id"]]
+            texts[row["doc_id"]] = after = before[:start] + new + before[start + n:]
+            assert row["text"] == after and row["chars_encoded_again"] < 60
+            assert (row["n_tokens"], row["n_tokens_after"]) == tuple(len(tokenizer.encode(t)) // 4 for t in (before, after))
+        stored = rows.drop("n_tokens", "n_tokens_after", "chars_encoded_again")
+
+
+def test_wide_columns_meet_their_own_rows(spark):
+    pieces = spark.createDataFrame([(i % 5 or None, 0, 1 + i % 3, f"text {i}", i) for i in range(300)],
+                                   "doc_id long, piece int, length int, text string, nth int")
+    packed = pack(pieces, 8, wide=("text",))
+    assert packed.columns == ["doc_id", "piece", "length", "text", "nth", "sequence_id", "offset"]
+    rows = packed.toPandas()
+    assert sorted(rows["nth"]) == list(range(300)) and (rows["text"] == "text " + rows["nth"].astype(str)).all()
+    rows = rows.sort_values(["sequence_id", "offset"])
+    assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
+
+
 def test_other_columns_stay(spark):
     pieces = spark.createDataFrame([(1, 0, 5, "a"), (1, 0, 5, "b"), (None, 1, 3, None)], "doc_id long, piece int, length int, offset string")
     rows = pack(pieces.withColumn("tag", pieces["offset"]), 8).collect()

@@ -34,6 +34,12 @@ _BLOCK = 100_000
 _CACHED_WORDS = 400_000
 
 
+def read_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The word vocabulary's file in ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 class WordTokenizer:
     """Token ids by a vocabulary that never joins words across white space.
 
@@ -186,17 +192,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, wide: tuple[str, ...] = ()) -> DataFrame:
     """``pieces`` (``doc_id, piece, length``, further columns kept) with ``sequence_id`` and ``offset``.
 
     Lengths run from 1 to ``capacity``.  Ties in length are placed by
     ``doc_id`` and ``piece``; repeated rows are pieces of their own.  No group is gathered:
     equal lengths are ranked within blocks of bounded size, then shifted by the
-    sizes of the blocks before.
+    sizes of the blocks before.  The columns named in ``wide`` take no part in
+    the ranking: they meet their places afterwards, spread evenly by row.
     """
-    pieces = staged(pieces, "pieces")
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     blocks = 1 + pieces.count() // _BLOCK
-    blocked = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    blocked = pieces.drop(*wide).withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
     sizes = blocked.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select("length", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift"))
@@ -214,19 +221,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         nth = at - (ends[row] - n)
         return pd.DataFrame({"sequence_id": first + nth // each, "offset": offset + nth % each * size})
 
-    in_block = Window.partitionBy("length", "_block").orderBy("doc_id", "piece")
+    in_block = Window.partitionBy("length", "_block").orderBy("doc_id", "piece", "_row")
     ranked = (blocked.withColumn("_rank", F.row_number().over(in_block) - 1)
               .join(shifts, ["length", "_block"]).withColumn("_place", place("length", F.col("_rank") + F.col("_shift"))))
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return ranked.select(*kept, "_place.sequence_id", "_place.offset")
+    kept = [c for c in pieces.columns if c not in ("_row", "sequence_id", "offset")]
+    placed = ranked.select("_row", *(c for c in kept if c not in wide), "_place.sequence_id", "_place.offset")
+    if wide:
+        placed = pieces.select("_row", *wide).join(placed.hint("shuffle_hash"), "_row")
+    return placed.select(*kept, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenise ``docs`` with the word vocabulary of ``tokenizer_dir`` (default: TOKENIZER_DIR) and pack them."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
-    return pack(tokenised_pieces(docs, vocabulary, with_ids=with_ids))
+    pieces = tokenised_pieces(docs, read_vocabulary(tokenizer_dir), with_ids=with_ids)
+    return pack(pieces, wide=("ids",) if with_ids else ())
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ space, which the vocabulary never joins): leaves hold the characters and tokens
 of a few dozen words, inner nodes their sums.  An edit finds its leaves from
 the sums, encodes again only the words that it touches, and updates the sums
 above them.
+
+The trees are stored with the documents, so each run starts from those of the
+run before::
+
+    with_token_trees(docs).write.parquet(first)
+    count_after_edits(spark.read.parquet(first).join(edits, "doc_id", "left")).write.parquet(second)
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketry.llm.packing import WordTokenizer
+from wicketry.llm.packing import WordTokenizer, read_vocabulary
 
 LEAF_WORDS = 32
 _BREAKS = " \n\t"
@@ -114,40 +119,64 @@ def _leaf_end(tree: TokenTree, leaf: int) -> int:
     return end
 
 
+def with_token_trees(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with the tree of each ``text`` as ``tree_chars`` and ``tree_tokens``.
+
+    Entry 1 of either array is the text's total.  A null text is empty.
+    """
+    vocabulary = read_vocabulary(tokenizer_dir)
+
+    @F.pandas_udf("chars array<bigint>, tokens array<bigint>")
+    def grown(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = WordTokenizer(vocabulary)
+        for texts in batches:
+            trees = []
+            for text in texts:
+                tokenizer.trim()
+                trees.append(TokenTree.build(text or "", tokenizer))
+            yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
+
+    tree = grown("text")
+    return docs.withColumns({"tree_chars": tree["chars"], "tree_tokens": tree["tokens"]})
+
+
 def count_after_edits(docs: DataFrame, edits: str = "edits", tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts before and after the edits of each document.
+    """Apply each document's edits to its ``text`` and its stored tree (``tree_chars, tree_tokens``).
 
     ``edits`` names an array column of ``start, end, replacement`` (code points),
     applied in order, each to the text that the one before it left.  Returns
-    ``doc_id, n_tokens, n_tokens_after, chars_encoded_again`` and the tree after
-    the edits as ``tree_chars`` and ``tree_tokens``.  A null text is empty; null
+    ``docs`` without that column, with text and tree as they are after the edits,
+    and ``n_tokens, n_tokens_after, chars_encoded_again``.  Only words that an
+    edit touches are encoded; a document whose tree is null is new and encoded
+    whole.  A null text is empty, and stays null where nothing is edited; null
     edits, or null parts of one, change nothing; places outside the text move to
     its ends.  Each row is counted by itself, so repeated rows and null ids do
     no harm.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
+    vocabulary = read_vocabulary(tokenizer_dir)
+    columns = ["text", "tree_chars", "tree_tokens", "n_tokens", "n_tokens_after", "chars_encoded_again"]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("text string, tree_chars array<bigint>, tree_tokens array<bigint>, "
+                  "n_tokens bigint, n_tokens_after bigint, chars_encoded_again bigint")
+    def edited(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(vocabulary)
         for batch in batches:
             rows = []
-            for text, changes in zip(batch["text"], batch["edits"]):
-                text = text or ""
+            for text, chars, tokens, changes in zip(*batch):
                 tokenizer.trim()
-                tree = TokenTree.build(text, tokenizer)
-                before, again = tree.total, 0
+                again = 0
+                if chars is None or tokens is None:
+                    tree, again = TokenTree.build(text or "", tokenizer), len(text or "")
+                else:
+                    tree = TokenTree(np.array(chars, np.int64), np.array(tokens, np.int64))
+                before = tree.total
                 for change in changes if changes is not None else ():
                     if change is None or any(change[k] is None for k in ("start", "end", "replacement")):
                         continue
-                    text, encoded = apply_edit(text, tree, change["start"], change["end"], change["replacement"], tokenizer)
+                    text, encoded = apply_edit(text or "", tree, change["start"], change["end"], change["replacement"], tokenizer)
                     again += encoded
-                rows.append((before, tree.total, again, tree.chars, tree.tokens))
-            frame = pd.DataFrame(rows, columns=["n_tokens", "n_tokens_after", "chars_encoded_again", "tree_chars", "tree_tokens"])
-            frame.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
-            yield frame
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text", F.col(edits).alias("edits")).mapInPandas(
-        count, "doc_id bigint, n_tokens bigint, n_tokens_after bigint, chars_encoded_again bigint, "
-               "tree_chars array<bigint>, tree_tokens array<bigint>")
+                rows.append((text, tree.chars, tree.tokens, before, tree.total, again))
+            yield pd.DataFrame(rows, columns=columns)
+
+    found = edited("text", "tree_chars", "tree_tokens", edits)
+    return docs.withColumns({c: found[c] for c in columns}).drop(edits)
