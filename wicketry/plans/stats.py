@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketry.functions.json import as_array, int_leaf, text_leaf
+from wicketry.functions.json import as_array, int_leaf, null_tokens, text_leaf
 from wicketry.operators.flatten import flatten_array, flatten_object
 from wicketry.plans.clean import officials_long
 from wicketry.plans.corrected import NOT_BOWLER_WICKETS
@@ -76,14 +76,13 @@ def batter_bowler_matchups(balls: DataFrame) -> DataFrame:
     persons are told apart before one aggregate, without joins.
     """
     def dismissed(w):
-        credited = F.coalesce(~text_leaf(w, "$.kind").isin(*NOT_BOWLER_WICKETS), F.lit(True))
-        return credited & F.coalesce(text_leaf(w, "$.player_out") == F.col("batter"), F.lit(False))
+        credited = F.coalesce(~null_tokens(w["kind"]).isin(*NOT_BOWLER_WICKETS), F.lit(True))
+        return credited & F.coalesce(null_tokens(w["player_out"]) == F.col("batter"), F.lit(False))
 
-    wickets = F.coalesce(as_array("_d", "$.wickets"), F.array().cast("array<variant>"))
     faced = balls.select(
         F.col("people")[F.col("batter")].alias("batter_id"), F.col("people")[F.col("bowler")].alias("bowler_id"),
         "match_type", "batter_runs", "is_four", "is_six", faces_ball().alias("_faced"),
-        F.size(F.filter(wickets, dismissed)).alias("_out"),
+        F.when(F.col("_d.wickets").isNull(), 0).otherwise(F.size(F.filter("_d.wickets", dismissed))).alias("_out"),
     ).where(F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
     return faced.groupBy("batter_id", "bowler_id", "match_type").agg(
         F.count_if("_faced").alias("balls"), F.coalesce(F.sum("batter_runs"), F.lit(0)).alias("runs"),
@@ -103,11 +102,12 @@ def player_career_fielding(balls: DataFrame) -> DataFrame:
     person is credited once per wicket, however often listed; 'caught and
     bowled' credits the bowler alone.
     """
-    w = flatten_array(balls, "_d", "$.wickets", "_number", "_w", keep=["match_type", "bowler", "people"])
-    listed = F.transform(F.coalesce(as_array("_w", "$.fielders"), F.array().cast("array<variant>")),
+    w = balls.select("match_type", "bowler", "people", F.explode("_d.wickets").alias("_w"))
+    listed = F.transform(F.coalesce(as_array("_w.fielders"), F.array().cast("array<variant>")),
                          lambda f: text_leaf(f, "$.name"))
-    w = w.select("match_type", "people", text_leaf("_w", "$.kind").alias("kind"),
-                 F.when(text_leaf("_w", "$.kind") == "caught and bowled", F.array("bowler"))
+    kind = null_tokens(F.col("_w.kind"))
+    w = w.select("match_type", "people", kind.alias("kind"),
+                 F.when(kind == "caught and bowled", F.array("bowler"))
                  .otherwise(listed).alias("names")).where(F.col("kind").isin(*FIELDING_CREDITS))
     persons = F.transform(F.filter("names", lambda n: n.isNotNull()),
                           lambda n: F.struct(F.col("people")[n].alias("id"), n.alias("name")))
@@ -264,10 +264,10 @@ def player_of_match_awards(latest_raw: DataFrame) -> DataFrame:
 
 
 def extras_breakdown(balls: DataFrame) -> DataFrame:
-    ex = flatten_object(balls, "_d", "$.extras", "extras_type", "_xv", keep=["team_name", "match_type"])
+    ex = balls.select("team_name", "match_type", F.explode("_d.extras").alias("extras_type", "_runs"))
     return ex.groupBy("team_name", "match_type", "extras_type").agg(
         F.count(F.lit(1)).alias("balls"),
-        F.sum(F.try_variant_get("_xv", "$", "bigint")).cast("bigint").alias("runs"))
+        F.sum("_runs").cast("bigint").alias("runs"))
 
 
 def dismissal_kinds(wickets: DataFrame) -> DataFrame:
