@@ -5,7 +5,7 @@ import json
 import re
 
 from wicketry import jobs
-from wicketry.plans import clean
+from wicketry.plans import clean, quality
 from wicketry.sources import rawload
 
 BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
@@ -40,3 +40,14 @@ def test_values_of_other_types_are_null_by_themselves(spark):
         "no delivery", None]}, {"over": 1, "deliveries": {}}]}, 3])).orderBy("ball_number").collect()
     assert [(r.over, r.ball_number, r.batter, r.bowler, r.batter_runs, r.extras_runs, r.total_runs) for r in rows] == [
         (0, 1, "A1", "7", None, 1, 5), (0, 2, None, None, None, None, None), (0, 3, None, None, None, None, None)]
+
+
+def test_unlisted_players_are_counted_before_joins(spark):
+    ball = {"batter": "A1", "non_striker": "A9", "bowler": "A1", "runs": {}}
+    raw = _raw(spark, [{"team": "Avon", "overs": [{"over": 0, "deliveries": [ball, ball]}]}]).checkpoint()
+    report = quality.roster_consistency(raw, clean.balls_with_doc(raw))
+    assert sorted((r.role, r.player_name, r.ball_count) for r in report.collect()) == [
+        ("bowler", "A1", 2), ("non_striker", "A9", 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    # Below the innermost join, the deliveries are grouped.
+    assert "Aggregate" in plan[plan.rindex("Join Inner"):plan.rindex("Generate posexplode")]
