@@ -6,6 +6,7 @@ import re
 
 from wicketry import jobs
 from wicketry.plans import clean, quality
+from wicketry.session import RECOMMENDED_CONF
 from wicketry.sources import rawload
 
 BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
@@ -26,6 +27,12 @@ def test_streams_read_few_documents_at_once(spark, edge_dir, tmp_path):
     assert int(spark.conf.get(BATCH_ROWS)) <= 256
 
 
+def test_refresh_reads_few_documents_at_once(spark, edge_dir, tmp_path):
+    spark.conf.unset(BATCH_ROWS)
+    jobs.full_refresh(spark, edge_dir, str(tmp_path / "warehouse"))
+    assert int(spark.conf.get(BATCH_ROWS)) == int(RECOMMENDED_CONF[BATCH_ROWS]) <= 256
+
+
 def test_innings_are_cast_once(spark):
     raw = _raw(spark, []).select("info", "innings", *rawload.LINEAGE).checkpoint()
     for deliveries in (clean.delivery_clean(raw), clean.balls(raw)):
