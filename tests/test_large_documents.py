@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from wicketry import jobs
 from wicketry.plans import clean, quality
 from wicketry.session import RECOMMENDED_CONF
@@ -58,3 +60,19 @@ def test_unlisted_players_are_counted_before_joins(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     # Below the innermost join, the deliveries are grouped.
     assert "Aggregate" in plan[plan.rindex("Join Inner"):plan.rindex("Generate posexplode")]
+
+
+def test_lines_of_one_export_are_parsed_in_several_tasks(spark):
+    # Match documents made up for the test.
+    lines = spark.range(1, 65).coalesce(1).selectExpr(
+        "'exports/a.jsonl' file_path", "id line_number", "timestamp'2024-01-01' last_modified",
+        """'{"meta": {}, "info": {}, "innings": []}' line""")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        parsed = rawload.line_records(lines).select("doc", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(parsed) == 64
+    assert len({r.task for r in parsed}) > 1
