@@ -73,3 +73,11 @@ def test_every_change_of_the_samples_is_a_leaf_or_one_sided(spark, data_root):
     rows = jobs.document_revision_changes(spark, f"{data_root}/sf0.001")
     both = rows.where(F.col("change") == "changed").select("old_value", "new_value").collect()
     assert not any(type(json.loads(a)) is type(json.loads(b)) and isinstance(json.loads(a), (dict, list)) for a, b in both)
+
+
+def test_comparing_takes_each_side_apart_once(spark):
+    from wicketry.operators.jsondiff import _members
+    pair = spark.sql("select named_struct('path', '$', 'old', parse_json('[1, 2]'), 'new', parse_json('[1, 3]')) n")
+    plan = pair.select(_members(F.col("n")).alias("m"))._jdf.queryExecution().analyzed().toString()
+    # One object and one array reading for each of the two sides.
+    assert plan.count("MapType(StringType,VariantType") + plan.count("ArrayType(VariantType") == 4, plan

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketry.functions.json import as_array, as_object, vget
+from wicketry.functions.json import as_array, as_object, vget, worked_out_once
 from wicketry.operators.jsonpaths import LEVELS_PER_PLAN, member_path, nesting
 from wicketry.session import cut_lineage
 
@@ -31,8 +31,15 @@ def _differs(node: Column) -> Column:
 
 def _members(node: Column) -> Column:
     """The differing members of two objects or two arrays; any other pair as it is."""
-    path, old, new = node["path"], node["old"], node["new"]
-    old_object, new_object, old_array, new_array = as_object(old), as_object(new), as_array(old), as_array(new)
+    parts = F.struct(*[read(node[side]).alias(f"{side}_{kind}") for side in ("old", "new")
+                       for kind, read in (("object", as_object), ("array", as_array))])
+    return worked_out_once(parts, lambda p: _differing_members(node, p))
+
+
+def _differing_members(node: Column, parts: Column) -> Column:
+    path = node["path"]
+    old_object, new_object, old_array, new_array = [
+        parts[c] for c in ("old_object", "new_object", "old_array", "new_array")]
     by_key = F.transform(F.array_union(F.map_keys(old_object), F.map_keys(new_object)),
                          lambda k: _node(member_path(path, k), F.try_element_at(old_object, k), F.try_element_at(new_object, k)))
     by_place = F.transform(F.sequence(F.lit(0), F.greatest(F.size(old_array), F.size(new_array)) - 1),
