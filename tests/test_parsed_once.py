@@ -22,6 +22,13 @@ def spy(monkeypatch, module, name, seen):
     monkeypatch.setattr(module, name, lambda *a, **k: (seen.append(a), inner(*a, **k))[1])
 
 
+def test_match_batches_choose_the_latest_documents_once(spark, edge_dir, monkeypatch):
+    seen = []
+    spy(monkeypatch, clean, "player_clean", seen)
+    jobs.match_upsert(spark, edge_dir, batches=1)
+    assert seen and all("max_by" not in plan_of(raw) for (raw,) in seen)
+
+
 def test_stored_documents_are_gathered_a_few_at_a_time(spark):
     # Made-up text that does not compress: 60 rows of 1 MB each in one task.
     docs = spark.range(0, 60, 1, 1).select("id", F.array_join(F.transform(

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType
 from wicketry.functions.json import text_leaf
 from wicketry.operators.keys import append_members
 from wicketry.plans import clean, corrected, star
-from wicketry.session import apply_recommended_conf
+from wicketry.session import apply_recommended_conf, cut_lineage, staged_table
 from wicketry.sources import rawload
 
 BUCKETS = 64
@@ -69,7 +69,8 @@ def apply_match_batch(spark: SparkSession, state_dir: str, files: DataFrame, lin
     files.select(F.col("file_path").alias("stg_file_name"), F.col("last_modified").alias("_newest")).distinct(
         ).write.mode("append").parquet(f"{state_dir}/versions")
     versions = _read_or_none(spark, f"{state_dir}/versions")
-    incoming = batch_documents(files, lines)
+    # Read for the touched buckets and for the merge: parsed once.
+    incoming = cut_lineage(batch_documents(files, lines))
     stored = _read_or_none(spark, docs_path)
     stored = incoming.limit(0) if stored is None else stored.where(F.col("match_type").isNotNull())
     if versions is not None:
@@ -85,10 +86,10 @@ def apply_match_batch(spark: SparkSession, state_dir: str, files: DataFrame, lin
     merged = merged.dropDuplicates(["stg_file_name", "stg_file_row_number", "stg_modified_ts"]).checkpoint(eager=True)
     _overwrite_buckets(merged, touched, docs_path)
 
-    raw = merged.select(*rawload.RAW_COLUMNS, "bucket")
-    latest = corrected.match_detail_latest(raw).withColumn("bucket", _bucket())
+    # The winning documents are chosen once, for the headers and both child tables.
+    latest_raw = cut_lineage(corrected.latest_documents(merged.select(*rawload.RAW_COLUMNS)))
+    latest = corrected.match_detail_latest(latest_raw).withColumn("bucket", _bucket())
     _overwrite_buckets(latest, touched, latest_path)
-    latest_raw = corrected.latest_documents(raw.drop("bucket"))
     balls = corrected.delivery_clean_corrected(corrected.corrected_balls(latest_raw)).withColumn(
         "bucket", _bucket())
     _overwrite_buckets(balls, touched, f"{state_dir}/deliveries")
