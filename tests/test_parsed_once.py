@@ -22,6 +22,13 @@ def spy(monkeypatch, module, name, seen):
     monkeypatch.setattr(module, name, lambda *a, **k: (seen.append(a), inner(*a, **k))[1])
 
 
+def test_dimension_batches_parse_documents_once(spark, edge_dir, monkeypatch):
+    seen = []
+    spy(monkeypatch, star, "team_names", seen)
+    jobs.incremental_star_refresh(spark, edge_dir, batches=1)
+    assert seen and all("parseJson" not in plan_of(matches) for (matches,) in seen)
+
+
 def test_match_batches_choose_the_latest_documents_once(spark, edge_dir, monkeypatch):
     seen = []
     spy(monkeypatch, clean, "player_clean", seen)

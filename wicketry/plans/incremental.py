@@ -160,7 +160,8 @@ def apply_dimension_batch(spark: SparkSession, state_dir: str, files: DataFrame,
     apply_recommended_conf(spark)
     records = rawload.classify(
         rawload.file_records(files, current_only=False).unionByName(rawload.line_records(lines)))
-    raw = rawload.accepted_documents(records)
+    # Every dimension reads the documents' headers: parsed once, without the innings.
+    raw = staged_table(rawload.accepted_documents(records).drop("innings"), "batch-headers")
     matches = clean.match_detail_clean(raw)
     teams = _grow(spark, f"{state_dir}/team_dim", star.team_names(matches), ["team_name"], "team_id")
     players = clean.player_clean(raw).select("country", "player_name").distinct().join(
