@@ -36,6 +36,17 @@ def test_match_batches_choose_the_latest_documents_once(spark, edge_dir, monkeyp
     assert seen and all("max_by" not in plan_of(raw) for (raw,) in seen)
 
 
+@pytest.mark.parametrize("report, module, function, tables", [
+    ("undeclared_references", uniques, "included_columns", lambda a: [a[0]["delivery_clean_table"], a[0]["delivery_fact"]]),
+])
+def test_deliveries_are_flattened_once(spark, edge_dir, monkeypatch, report, module, function, tables):
+    seen = []
+    spy(monkeypatch, module, function, seen)
+    jobs_args = {} if report in ("foreign_key_violations", "bounds_violations") else {"warehouse": f"{edge_dir}/no-refresh"}
+    getattr(jobs, report)(spark, edge_dir, **jobs_args)
+    assert seen and all("$.innings" not in plan_of(df) and "try_variant_get(innings" not in plan_of(df) for df in tables(seen[0]))
+
+
 def test_stored_documents_are_gathered_a_few_at_a_time(spark):
     # Made-up text that does not compress: 60 rows of 1 MB each in one task.
     docs = spark.range(0, 60, 1, 1).select("id", F.array_join(F.transform(
