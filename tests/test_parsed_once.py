@@ -37,6 +37,7 @@ def test_match_batches_choose_the_latest_documents_once(spark, edge_dir, monkeyp
 
 
 @pytest.mark.parametrize("report, module, function, tables", [
+    ("foreign_key_violations", quality, "foreign_key_violations", lambda a: [a[0]["delivery_fact"], a[0]["match_fact"]]),
     ("undeclared_references", uniques, "included_columns", lambda a: [a[0]["delivery_clean_table"], a[0]["delivery_fact"]]),
 ])
 def test_deliveries_are_flattened_once(spark, edge_dir, monkeypatch, report, module, function, tables):
