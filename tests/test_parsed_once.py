@@ -38,6 +38,7 @@ def test_match_batches_choose_the_latest_documents_once(spark, edge_dir, monkeyp
 
 @pytest.mark.parametrize("report, module, function, tables", [
     ("foreign_key_violations", quality, "foreign_key_violations", lambda a: [a[0]["delivery_fact"], a[0]["match_fact"]]),
+    ("bounds_violations", quality, "bounds_violations", lambda a: a[1:]),
     ("stored_match_trace", reports, "match_trace", lambda a: [a[0]["delivery_rows"][0], a[0]["delivery_fact_rows"][0]]),
     ("undeclared_references", uniques, "included_columns", lambda a: [a[0]["delivery_clean_table"], a[0]["delivery_fact"]]),
 ])
