@@ -50,6 +50,13 @@ def test_deliveries_are_flattened_once(spark, edge_dir, monkeypatch, report, mod
     assert seen and all("$.innings" not in plan_of(df) and "try_variant_get(innings" not in plan_of(df) for df in tables(seen[0]))
 
 
+def test_unique_keys_parse_documents_once(spark, edge_dir, monkeypatch):
+    seen = []
+    spy(monkeypatch, jobs, "staged_table", seen)
+    jobs.minimal_unique_keys(spark, edge_dir)
+    assert seen and all("parseJson" not in plan_of(df) for df, _ in seen)
+
+
 def test_stored_documents_are_gathered_a_few_at_a_time(spark):
     # Made-up text that does not compress: 60 rows of 1 MB each in one task.
     docs = spark.range(0, 60, 1, 1).select("id", F.array_join(F.transform(
