@@ -22,6 +22,25 @@ def spy(monkeypatch, module, name, seen):
     monkeypatch.setattr(module, name, lambda *a, **k: (seen.append(a), inner(*a, **k))[1])
 
 
+@pytest.fixture(scope="module")
+def balls(spark):
+    # Made up for the test: two wickets on the second ball, none afterwards.
+    return spark.createDataFrame(
+        [("T20", 1, 1, 1, 1, "A", "B", 4, 4, True, True, False, 0, None),
+         ("T20", 1, 1, 1, 2, "A", "B", 0, 0, True, False, False, 2, None),
+         ("T20", 1, 1, 1, 3, "C", "D", 6, 6, True, False, True, 0, None)],
+        "match_type string, match_type_number bigint, innings_number bigint, over_number bigint, ball_number bigint, "
+        "batter string, non_striker string, batter_runs bigint, total_runs bigint, is_legal boolean, "
+        "is_four boolean, is_six boolean, counted_wickets bigint, extras_types string")
+
+
+def test_partnerships_read_the_balls_once(balls):
+    found = scorecards.partnerships(balls)
+    assert plan_of(found).count("LogicalRDD") == 1
+    assert sorted(tuple(r)[3:] for r in found.collect()) == [
+        (1, 4, 2, True), (2, 0, 0, True), (3, 6, 1, False)]
+
+
 def test_dimension_batches_parse_documents_once(spark, edge_dir, monkeypatch):
     seen = []
     spy(monkeypatch, star, "team_names", seen)

@@ -116,19 +116,18 @@ def partnerships(balls: DataFrame) -> DataFrame:
     """
     numbered = balls.select(*INNINGS, "total_runs", "is_legal", "counted_wickets",
                             _partnership_number().alias("partnership_number"))
-    filled = numbered.groupBy(*INNINGS, "partnership_number").agg(
-        F.coalesce(F.sum("total_runs"), F.lit(0)).alias("runs"),
-        F.count_if("is_legal").alias("legal_balls"),
-        (F.max("counted_wickets") > 0).alias("ended_by_wicket"))
-    empty = numbered.where(F.col("counted_wickets") > 1).select(
-        *INNINGS, F.explode(F.sequence(F.col("partnership_number") + 1,
-                                       F.col("partnership_number") + F.col("counted_wickets") - 1)
-                            ).alias("partnership_number"),
-        F.lit(0).cast("bigint").alias("runs"), F.lit(0).cast("bigint").alias("legal_balls"),
-        F.lit(True).alias("ended_by_wicket"))
-    return filled.unionByName(empty).select(
-        *INNINGS, F.col("partnership_number").cast("bigint"), F.col("runs").cast("bigint"),
-        F.col("legal_balls").cast("bigint"), "ended_by_wicket")
+    # Only a partnership's last ball has counting wickets, so the most on one ball are those that ended it.
+    played = numbered.groupBy(*INNINGS, "partnership_number").agg(
+        F.coalesce(F.sum("total_runs"), F.lit(0)).alias("_runs"),
+        F.count_if("is_legal").alias("_legal_balls"),
+        F.max("counted_wickets").alias("_wickets"))
+    closed = played.select("*", F.posexplode(F.sequence(F.lit(1).cast("bigint"), F.greatest(F.lit(1), "_wickets"))).alias("_after", "_nth"))
+    own = F.col("_after") == 0
+    return closed.select(
+        *INNINGS, (F.col("partnership_number") + F.col("_after")).cast("bigint").alias("partnership_number"),
+        F.when(own, F.col("_runs")).otherwise(0).cast("bigint").alias("runs"),
+        F.when(own, F.col("_legal_balls")).otherwise(0).cast("bigint").alias("legal_balls"),
+        (F.col("_wickets") > 0).alias("ended_by_wicket"))
 
 
 def batting_partnership_pairs(balls: DataFrame) -> DataFrame:
