@@ -41,6 +41,16 @@ def test_partnerships_read_the_balls_once(balls):
         (1, 4, 2, True), (2, 0, 0, True), (3, 6, 1, False)]
 
 
+def test_batting_scorecard_reads_the_balls_once(spark, balls):
+    wickets = spark.range(0).select(*[F.lit(None).cast(t).alias(c) for c, t in [
+        ("match_type", "string"), ("match_type_number", "bigint"), ("innings_number", "bigint"), ("over_number", "bigint"),
+        ("ball_number", "bigint"), ("wicket_number", "bigint"), ("player_out", "string"), ("kind", "string")]])
+    found = scorecards.batting_scorecard(balls, wickets)
+    assert plan_of(found).count("LogicalRDD") == 1
+    assert sorted((r.batter, r.batting_position, r.runs, r.balls_faced, r.fours, r.sixes) for r in found.collect()) == [
+        ("A", 1, 4, 2, 1, 0), ("B", 2, 0, 0, 0, 0), ("C", 3, 6, 1, 0, 1), ("D", 4, 0, 0, 0, 0)]
+
+
 def test_dimension_batches_parse_documents_once(spark, edge_dir, monkeypatch):
     seen = []
     spy(monkeypatch, star, "team_names", seen)

@@ -28,22 +28,24 @@ def _has_kind(kind: str) -> Column:
 
 def batting_scorecard(balls: DataFrame, wickets: DataFrame) -> DataFrame:
     """One row per innings and batter (or non-striker who never faced)."""
-    seen = balls.select(*INNINGS, F.explode(F.array(
+    # Both batters of a ball in one pass; what the ball counts goes to the one on strike (r = 0).
+    seen = balls.select(*INNINGS, "batter_runs", faces_ball().alias("_faced"), "is_four", "is_six", F.explode(F.array(
         F.struct(F.col("batter").alias("name"), F.struct("over_number", "ball_number", F.lit(0).alias("r")).alias("at")),
         F.struct(F.col("non_striker").alias("name"), F.struct("over_number", "ball_number", F.lit(1).alias("r")).alias("at")),
-    )).alias("_a")).select(*INNINGS, F.col("_a.name").alias("batter"), F.col("_a.at").alias("at"))
-    first = seen.where(F.col("batter").isNotNull()).groupBy(*INNINGS, "batter").agg(F.min("at").alias("first_seen"))
-    batting = balls.groupBy(*INNINGS, "batter").agg(
-        F.coalesce(F.sum("batter_runs"), F.lit(0)).alias("runs"),
-        F.count_if(faces_ball()).alias("balls_faced"),
-        F.count_if("is_four").alias("fours"),
-        F.count_if("is_six").alias("sixes"),
+    )).alias("_a")).withColumn("batter", F.col("_a.name")).where(F.col("batter").isNotNull())
+    on_strike = F.col("_a.at.r") == 0
+    batting = seen.groupBy(*INNINGS, "batter").agg(
+        F.min("_a.at").alias("first_seen"),
+        F.sum(F.when(on_strike, F.col("batter_runs"))).alias("runs"),
+        F.count_if(on_strike & F.col("_faced")).alias("balls_faced"),
+        F.count_if(on_strike & F.col("is_four")).alias("fours"),
+        F.count_if(on_strike & F.col("is_six")).alias("sixes"),
     )
     out = wickets.where(F.col("player_out").isNotNull()).groupBy(
         *INNINGS, F.col("player_out").alias("batter")).agg(
         F.min(F.struct("over_number", "ball_number", "wicket_number", "kind")).alias("_w"))
     order = Window.partitionBy(*INNINGS).orderBy("first_seen")
-    j = first.join(batting, [*INNINGS, "batter"], "left").join(out, [*INNINGS, "batter"], "left")
+    j = batting.join(out, [*INNINGS, "batter"], "left")
     return j.select(
         *INNINGS, "batter", F.row_number().over(order).cast("bigint").alias("batting_position"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["runs", "balls_faced", "fours", "sixes"]],
