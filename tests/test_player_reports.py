@@ -3,6 +3,7 @@
 import json
 
 from edge_fixture import write_documents
+from pyspark.sql import functions as F
 
 from wicketry import jobs
 
@@ -115,6 +116,18 @@ def test_leaves_of_deeply_nested_documents(spark, tmp_path):
     assert values == ['"]"']
 
 
+def test_documents_are_walked_in_one_pass_however_deep(spark, tmp_path):
+    deep = json.loads(json.dumps(MATCH))
+    deep["info"]["$.info"] = json.loads("[" * 30 + '2.50, {}, "\\u00e9\\\""' + "]" * 30)
+    folder = _landing(spark, tmp_path, deep)
+    leaves, raw = jobs.json_leaf_paths(spark, folder), jobs.raw_match_load(spark, folder)
+    generates = [df._jdf.queryExecution().optimizedPlan().toString().count("Generate") for df in (leaves, raw)]
+    assert generates[0] == generates[1]
+    inner = "$.info['$.info']" + "[0]" * 29
+    found = {r.path: (r.type, json.loads(r.value)) for r in leaves.where(F.col("path").startswith(inner)).collect()}
+    assert found == {f"{inner}[0]": ("number", 2.5), f"{inner}[1]": ("object", {}), f"{inner}[2]": ("string", 'é"')}
+
+
 def test_header_reports_do_not_move_innings(spark, tmp_path):
     folder = _landing(spark, tmp_path, MATCH)
     for job in (jobs.result_margins, jobs.official_appearances, jobs.player_of_match_awards):
