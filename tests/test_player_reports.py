@@ -128,6 +128,15 @@ def test_documents_are_walked_in_one_pass_however_deep(spark, tmp_path):
     assert found == {f"{inner}[0]": ("number", 2.5), f"{inner}[1]": ("object", {}), f"{inner}[2]": ("string", 'é"')}
 
 
+def test_path_profile_counts_leaves_and_their_documents(spark, tmp_path):
+    profile = jobs.json_path_profile(spark, _landing(spark, tmp_path, MATCH, MATCH | {"meta": {"odd": [1, 2, None]}}))
+    odd = {r.type: (r.documents, r.occurrences) for r in profile.where("generic_path = '$.meta.odd[*]'").collect()}
+    assert odd == {"number": (1, 2), "null": (1, 1)}
+    # Apart from parsing, nothing takes documents apart row by row.
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") <= 5
+
+
 def test_header_reports_do_not_move_innings(spark, tmp_path):
     folder = _landing(spark, tmp_path, MATCH)
     for job in (jobs.result_margins, jobs.official_appearances, jobs.player_of_match_awards):
