@@ -6,6 +6,8 @@ from edge_fixture import write_documents
 from pyspark.sql import functions as F
 
 from wicketry import jobs
+from wicketry.plans import ratings
+from wicketry.session import staged_table
 
 
 def _ball(batter, bowler, runs=0, other="N", extras=None, wickets=None):
@@ -128,6 +130,15 @@ def test_documents_are_walked_in_one_pass_however_deep(spark, tmp_path):
     assert found == {f"{inner}[0]": ("number", 2.5), f"{inner}[1]": ("object", {}), f"{inner}[2]": ("string", 'é"')}
 
 
+def test_players_are_stored_once_a_step(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ratings, "staged_table", lambda df, name: stored.append(name) or staged_table(df, name))
+    jobs.player_strength(spark, _landing(spark, tmp_path, MATCH))
+    steps = stored.count("strength-move")
+    # The pairings, their two directions and the players' start are stored before the first step.
+    assert steps > 1 and len(stored) == steps + 3
+
+
 def test_path_profile_counts_leaves_and_their_documents(spark, tmp_path):
     profile = jobs.json_path_profile(spark, _landing(spark, tmp_path, MATCH, MATCH | {"meta": {"odd": [1, 2, None]}}))
     odd = {r.type: (r.documents, r.occurrences) for r in profile.where("generic_path = '$.meta.odd[*]'").collect()}

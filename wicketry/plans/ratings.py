@@ -40,12 +40,12 @@ def player_strength(balls: DataFrame, prior: float = PRIOR_BALLS, tolerance: flo
     players = links.groupBy(*PLAYER).agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")).join(means, "match_type")
     # x is the solution so far, r what is still missing, p the direction of the next step.
     missing = F.col("runs") - F.col("mean") * F.col("balls")
-    state = players.select(*PLAYER, "balls", "runs", "mean", F.lit(0.0).alias("x"), missing.alias("r"),
-                           (missing / (F.col("balls") + prior)).alias("p"))
+    # Each later state is only worked out from the stored rows of the step before, so it isn't stored itself.
+    state = staged_table(players.select(*PLAYER, "balls", "runs", "mean", F.lit(0.0).alias("x"), missing.alias("r"),
+                                        (missing / (F.col("balls") + prior)).alias("p")), "strength-start")
     own = F.col("balls") + prior
     target = None
     for _ in range(MAX_STEPS):
-        state = staged_table(state, "strength-step")
         onward = state.select("match_type", F.col("role").alias("other_role"), F.col("person_id").alias("other_id"), F.col("p").alias("other_p"))
         met = links.select("match_type", "role", "person_id", "other_role", "other_id", F.col("balls").alias("together")).join(
             onward, ["match_type", "other_role", "other_id"]).groupBy(*PLAYER).agg(F.sum(F.col("together") * F.col("other_p")).alias("met"))
